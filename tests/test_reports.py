@@ -1,0 +1,18 @@
+"""Each report equals its reference SQL run by DuckDB over the same tables."""
+
+import pytest
+
+from ballotline import sql
+from ballotline.plans import reports
+from conftest import data_dir
+from oracle import assert_same, duck
+
+REPORTS = [n for n in sql.names() if hasattr(reports, n)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_sql(spark, name, folder):
+    path = data_dir(folder)
+    df = getattr(reports, name)(spark, path)
+    assert_same(df, duck(path), sql.load(name))
