@@ -72,9 +72,15 @@ def eligible_voters(voters: DataFrame, min_age_exclusive: int = VOTER_MIN_AGE_EX
 
 
 def voter_rows(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Messages to eligible voter rows: decode, parse, explode, flatten, age filter."""
-    people = explode_people(messages, ENVELOPE_USED, keep)
-    return eligible_voters(flatten_voters(people))
+    """Messages to eligible voter rows: decode, parse, explode, flatten, age filter.
+
+    Columns: those named in `keep` (record columns, or `position`), then the 14 voter
+    columns.  The default keeps partition, offset and timestamp.
+    """
+    keep = ["partition", "offset", "timestamp"] if keep is None else keep
+    record_keep = [c for c in keep if c != "position"]
+    people = explode_people(messages, ENVELOPE_USED, record_keep)
+    return eligible_voters(flatten_voters(people, keep))
 
 
 def landing_columns() -> list[Column]:

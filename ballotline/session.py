@@ -54,6 +54,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+# Tables whose rows are costly per row (JSON to parse), spread over all cores when
+# their files give fewer splits than that.
+SPREAD_TABLES = ("voter_messages", "poll_responses", "candidate_feed")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer splits than the session's parallelism.
+
+    Large inputs arrive in many files and splits and are left alone; a table held in
+    one unsplittable row group would otherwise be parsed by a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 @dataclass
 class Tables:
     """The input tables of one folder, read lazily as DataFrames."""
@@ -63,7 +80,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         ensure_utc(self.spark)
-        return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
+        df = self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
+        return spread(df) if name in SPREAD_TABLES else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_TABLES:

@@ -55,17 +55,21 @@ def file_stream(
     folder: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A folder of Parquet record files read as a stream with the declared record schema.
 
     Files already processed are remembered in the checkpoint and skipped after a
-    restart; new files are picked up as they land.
+    restart; new files are picked up as they land.  `min_partitions`, like the Kafka
+    source's option of that name, spreads each batch over at least that many tasks
+    before parsing, for folders of few, large, unsplittable files.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def topic_table(spark: SparkSession, folder: str, name: str = "voter_messages") -> DataFrame:

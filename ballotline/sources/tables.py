@@ -71,9 +71,15 @@ def key_ordered(df: DataFrame, key: list[str], files: int | None = None) -> Data
 
 
 def write_batches(df: DataFrame, path: str, key: list[str]) -> None:
-    """Replace the (run, batch_id) partitions present in `df` with its rows."""
+    """Replace the (run, batch_id) partitions present in `df` with its rows.
+
+    A rebalance on the partition columns lets adaptive execution pack the rows of
+    small batches into one task each (one file per batch) and split a large batch
+    over several tasks, so file count and file size both stay in bounds.
+    """
     (
-        df.sortWithinPartitions(RUN_COLUMN, BATCH_COLUMN, *key)
+        df.hint("rebalance", RUN_COLUMN, BATCH_COLUMN)
+        .sortWithinPartitions(RUN_COLUMN, BATCH_COLUMN, *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_COLUMN, BATCH_COLUMN)
