@@ -44,13 +44,13 @@ def hourly_votes(rows: DataFrame, candidates: DataFrame, seed: int = DEFAULT_SEE
 
 
 def write_hourly_voters(rows: DataFrame, voters_path: str) -> None:
-    """First write of a load: the voters table."""
-    write_voter_batches(rows, voters_path)
+    """First write of a load: the voters table (the load's run partition is replaced)."""
+    write_voter_batches(rows, voters_path, per_batch=False)
 
 
-def write_hourly_votes(rows: DataFrame, candidates: DataFrame, votes_path: str, seed: int = DEFAULT_SEED) -> None:
-    """Second write of a load: the votes table."""
-    write_vote_batches(hourly_votes(rows, candidates, seed), votes_path)
+def write_hourly_votes(rows: DataFrame, candidates: DataFrame, votes_path: str, seed: int = DEFAULT_SEED, n: int | None = None) -> None:
+    """Second write of a load: the votes table (the load's run partition is replaced)."""
+    write_vote_batches(hourly_votes(rows, candidates, seed, n), votes_path, per_batch=False)
 
 
 def run_batch_ingest(
@@ -63,10 +63,10 @@ def run_batch_ingest(
 ) -> None:
     """Ingest a table of records in hour batches into the voters and votes tables.
 
-    Fails before writing anything when there is no candidate.  Each hour batch is a
-    (run, batch_id) partition of both tables and is replaced when rewritten, so
-    running the job again, or again after a failure between the two writes, leaves
-    every batch's rows in each table once.
+    Fails before writing anything when there is no candidate.  The load is one `run`
+    partition of each table, replaced when the load is written again, so running the
+    job again, or again after a failure between the two writes, leaves every hour
+    batch's rows in each table once; other runs' partitions are left alone.
     """
     n = candidate_count(candidates)
     if n == 0:
@@ -74,7 +74,7 @@ def run_batch_ingest(
     rows = hourly_voter_rows(messages, run).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_hourly_voters(rows, voters_path)
-        write_vote_batches(hourly_votes(rows, candidates, seed, n), votes_path)
+        write_hourly_votes(rows, candidates, votes_path, seed, n)
     finally:
         rows.unpersist()
 

@@ -1,9 +1,10 @@
 """Readers and writers of the stored election tables (Parquet, catalog DDL, JDBC).
 
-Stored voters and votes are partitioned by run and batch id.  Rewriting a batch
-replaces exactly that batch's partition (dynamic partition overwrite), so a replayed
-micro-batch leaves each table with its rows once, and a new run never touches the
-batches of an earlier one.  Inside each file rows ascend by the table's key, which
+Voters and votes written by the stream job are partitioned by run and batch id:
+rewriting a micro-batch replaces exactly that batch's partition (dynamic partition
+overwrite), so a replayed batch leaves each table with its rows once, and a new run
+never touches the batches of an earlier one.  An hourly batch load is rewritten as a
+whole and is one partition per run, with the batch id as a column.  Inside each file rows ascend by the table's key, which
 keeps Parquet row-group statistics useful for skipping.
 """
 
@@ -70,31 +71,35 @@ def key_ordered(df: DataFrame, key: list[str], files: int | None = None) -> Data
     return df.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in key])
 
 
-def write_batches(df: DataFrame, path: str, key: list[str]) -> None:
-    """Replace the (run, batch_id) partitions present in `df` with its rows.
+def write_batches(df: DataFrame, path: str, key: list[str], per_batch: bool = True) -> None:
+    """Replace the partitions present in `df` with its rows.
 
-    A rebalance on the partition columns lets adaptive execution pack the rows of
-    small batches into one task each (one file per batch) and split a large batch
-    over several tasks, so file count and file size both stay in bounds.
+    With `per_batch` each (run, batch_id) is a partition: a replayed micro-batch
+    rewrites only itself.  Without it the whole run is one partition and `batch_id`
+    is a column, for loads that are rewritten as a whole; files are then sorted by
+    batch and key, so row-group statistics still skip by batch.  A rebalance on the
+    partition columns lets adaptive execution pack small batches into one task each
+    (one file per batch) and split a large one over several tasks.
     """
+    parts = [RUN_COLUMN, BATCH_COLUMN] if per_batch else [RUN_COLUMN]
     (
-        df.hint("rebalance", RUN_COLUMN, BATCH_COLUMN)
+        df.hint("rebalance", *parts)
         .sortWithinPartitions(RUN_COLUMN, BATCH_COLUMN, *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN, BATCH_COLUMN)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
-def write_voter_batches(voters: DataFrame, path: str) -> None:
+def write_voter_batches(voters: DataFrame, path: str, per_batch: bool = True) -> None:
     """Voters table rows (14 columns) with their run and batch id."""
-    write_batches(voters.select(*VOTER_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTERS_KEY)
+    write_batches(voters.select(*VOTER_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTERS_KEY, per_batch)
 
 
-def write_vote_batches(votes: DataFrame, path: str) -> None:
+def write_vote_batches(votes: DataFrame, path: str, per_batch: bool = True) -> None:
     """Votes table rows (voter_id, candidate_id, voting_time) with their run and batch id."""
-    write_batches(votes.select(*VOTE_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTES_KEY)
+    write_batches(votes.select(*VOTE_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTES_KEY, per_batch)
 
 
 def append_rows(df: DataFrame, path: str, key: list[str], files: int | None = None) -> None:
