@@ -67,7 +67,7 @@ def exploded_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def flattened_voters(spark: SparkSession, folder: str) -> DataFrame:
     """Every person in voter-table columns, before the age rule."""
-    return flatten_voters(explode_people(_messages(spark, folder), ENVELOPE_USED, keep=[]))
+    return flatten_voters(explode_people(_messages(spark, folder), ENVELOPE_USED, keep=[]), keep=[])
 
 
 def eligible_voter_rows(spark: SparkSession, folder: str) -> DataFrame:
