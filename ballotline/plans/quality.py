@@ -61,9 +61,10 @@ def eligibility_classes(messages: DataFrame) -> DataFrame:
     )
 
 
-# Integer leaves are re-read from their parents kept as JSON text: Spark writes a
-# parent object read as a string back out as JSON, so the leaf's own JSON type (a
-# quoted "30", a decimal 30.0, true) survives and can be checked.
+# Integer leaves are re-read from their parents kept as JSON text.  Spark writes an
+# object that is read as a string back out as compact JSON with each value's own
+# JSON type (a quoted "30", a float 30.0, true), so the token after the leaf's key
+# shows whether it is an integer literal.
 _PARENTS = StructType(
     [
         StructField(
@@ -80,13 +81,22 @@ _PARENTS = StructType(
         )
     ]
 )
+# Leaf: (parent column, path from it to the leaf's own object, key of the leaf).
 _LEAF_PATHS = {
-    "dob.age": ("dob", "$.age"),
-    "registered.age": ("registered", "$.age"),
-    "location.street.number": ("location", "$.street.number"),
-    "location.postcode": ("location", "$.postcode"),
+    "dob.age": ("dob", None, "age"),
+    "registered.age": ("registered", None, "age"),
+    "location.street.number": ("location", "$.street", "number"),
+    "location.postcode": ("location", None, "postcode"),
 }
-_INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# A JSON string token, or any scalar token up to the next delimiter.
+_TOKEN = r'("(?:[^"\\]|\\.)*"|[^,{}\[\]]+)'
+
+
+def _leaf_token(parent: F.Column, key: str) -> tuple[F.Column, F.Column]:
+    """(value text as get_json_object gives it, the raw JSON token after the key or '')."""
+    value = F.get_json_object(parent, f"$.{key}")
+    token = F.regexp_extract(parent, f'"{key}":{_TOKEN}', 1)
+    return value, token
 
 
 def leaf_type_counts(messages: DataFrame) -> DataFrame:
@@ -94,12 +104,17 @@ def leaf_type_counts(messages: DataFrame) -> DataFrame:
     people = messages.select(F.explode(parse_envelope(decode_payload("value"), _PARENTS)["results"]).alias("p"))
     per_leaf = []
     for leaf in INTEGER_LEAVES:
-        parent, path = _LEAF_PATHS[leaf]
-        value = F.variant_get(F.try_parse_json(F.col("p")[parent]), path, "variant")
-        kind = F.schema_of_variant(value)
-        present = value.isNotNull() & ~F.is_variant_null(value)
-        integer = kind.isin(*_INTEGER_VARIANT_TYPES) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-        per_leaf.append(F.struct(F.lit(leaf).alias("leaf"), present.alias("present"), (present & ~integer).alias("wrong"), F.to_json(value).alias("text")))
+        column, sub, key = _LEAF_PATHS[leaf]
+        parent = F.col("p")[column]
+        if sub is not None:
+            parent = F.get_json_object(parent, sub)
+        value, token = _leaf_token(parent, key)
+        present = value.isNotNull()
+        integer = token.rlike(r"^-?[0-9]+$")
+        text = F.when(token != "", token).otherwise(value)
+        per_leaf.append(
+            F.struct(F.lit(leaf).alias("leaf"), present.alias("present"), (present & ~integer).alias("wrong"), text.alias("text"))
+        )
     leaves = people.select(F.explode(F.array(*per_leaf)).alias("l")).select("l.*")
     counts = leaves.groupBy("leaf").agg(
         F.count(F.when(F.col("present"), 1)).alias("present"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ballotline.functions.fields import utc_hour
 from ballotline.functions.stats import chi_square_p_value
-from ballotline.operators.votes import distinct_votes, voter_profiles, votes_per_voter_candidate, votes_with_profile
+from ballotline.operators.votes import distinct_votes, voter_profiles, votes_with_profile
 from ballotline.session import tables
 
 

@@ -1,7 +1,6 @@
 """Register upkeep against brute force, estimates against exact figures, the gender model's accuracy."""
 
 import math
-import os
 import unicodedata
 from collections import Counter, defaultdict
 
