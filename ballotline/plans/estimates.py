@@ -16,11 +16,11 @@ from ballotline.operators.votes import distinct_votes, voter_profiles
 from ballotline.schemas import ENVELOPE_USED
 from ballotline.session import tables
 
-# Relative standard error asked of the distinct-count sketch.  Small counts matter on
-# the dashboard, and at this error HyperLogLog++ counts them almost exactly.
-DISTINCT_RSD = 0.01
-# log2 of the number of buckets of the mergeable HLL sketches (about 0.8% error).
-HLL_LG_K = 14
+# log2 of the number of buckets of the HLL sketches: 12 gives about 1.6% relative
+# standard error.  The sketches keep small sets as exact lists of 26-bit hashes, so
+# the many small (day, state) groups are counted almost exactly and stay a few bytes
+# each in the shuffle; only large groups grow to the full 2 KB array.
+HLL_LG_K = 12
 # Cities above this share of voter rows are looked for as heavy hitters.
 HEAVY_HITTER_SUPPORT = 0.01
 TOP_CITIES = 20
@@ -34,12 +34,11 @@ def _voter_rows(messages: DataFrame) -> DataFrame:
     return eligible_voters(flatten_voters(people))
 
 
-def distinct_voters_by_state(messages: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct voter ids per (UTC day, state)."""
+def distinct_voters_by_state(messages: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct voter ids per (UTC day, state), from one HLL sketch per group."""
     voters = _voter_rows(messages).where(F.col("id").isNotNull())
-    return voters.groupBy(utc_day(F.col("timestamp")).alias("day"), "state").agg(
-        F.approx_count_distinct("id", rsd).alias("approx_voters")
-    )
+    per = voters.groupBy(utc_day(F.col("timestamp")).alias("day"), "state").agg(F.hll_sketch_agg("id", lg_k).alias("_sketch"))
+    return per.select("day", "state", F.hll_sketch_estimate("_sketch").cast("bigint").alias("approx_voters"))
 
 
 def distinct_people_hourly(messages: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -161,3 +161,50 @@ def test_archive_once_across_restart(spark):
     got = spark.read.parquet(path)
     assert got.count() == tables(spark, folder).voter_messages.count()
     assert got.select("partition", "offset").distinct().count() == got.count()
+
+
+def _staged_votes_and_messages(spark, work, pieces=2):
+    """Split vote_log and voter_messages into piece folders (input staging for the test)."""
+    folder = data_dir(FOLDER)
+    t = tables(spark, folder)
+    out = []
+    for i in range(pieces):
+        piece = os.path.join(work, "staged", f"piece-{i}")
+        t.vote_log.where(F.pmod(F.hash("voter_id", "voting_time"), F.lit(pieces)) == i).coalesce(1).write.parquet(
+            os.path.join(piece, "votes")
+        )
+        t.voter_messages.where(F.pmod(F.col("offset"), F.lit(pieces)) == i).coalesce(1).write.parquet(
+            os.path.join(piece, "messages")
+        )
+        out.append(piece)
+    return out
+
+
+def _link(piece, watched, kind):
+    os.makedirs(watched, exist_ok=True)
+    os.symlink(os.path.join(piece, kind), os.path.join(watched, os.path.basename(piece)))
+
+
+def test_window_counts_and_dedup_survive_restart(spark):
+    from ballotline.schemas import VOTES_SCHEMA
+
+    work = new_work_dir(spark, "test-stateful-restart")
+    pieces = _staged_votes_and_messages(spark, work)
+    votes_dir, msgs_dir = os.path.join(work, "votes_in"), os.path.join(work, "messages_in")
+    counts, cp1 = os.path.join(work, "counts"), os.path.join(work, "cp1")
+    firsts, cp2 = os.path.join(work, "firsts"), os.path.join(work, "cp2")
+    for piece in pieces:
+        _link(piece, votes_dir, "votes")
+        _link(piece, msgs_dir, "messages")
+        votes = spark.readStream.schema(VOTES_SCHEMA).parquet(votes_dir + "/*")
+        monitors.start_update_log(monitors.windowed_vote_counts(votes), counts, cp1).awaitTermination()
+        msgs = file_stream(spark, msgs_dir + "/*")
+        monitors.start_append(monitors.first_arrivals(msgs), firsts, cp2).awaitTermination()
+    got = monitors.latest_rows(spark, counts, ["window_start", "candidate_id"]).select("window_start", "window_end", "candidate_id", "votes")
+    log = tables(spark, data_dir(FOLDER)).vote_log
+    want = log.groupBy(F.window("voting_time", "1 minute"), "candidate_id").count()
+    want = want.select(F.col("window.start"), F.col("window.end"), "candidate_id", "count")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    dedup = spark.read.parquet(firsts)
+    ids = voter_rows(tables(spark, data_dir(FOLDER)).voter_messages).where("id is not null").select("id").distinct().count()
+    assert dedup.count() == dedup.select("id").distinct().count() == ids
