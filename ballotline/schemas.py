@@ -1,7 +1,7 @@
 """Schemas of the message records, the person envelope and the three election tables.
 
 Every schema is declared, never inferred: the topic delivers schema-less JSON, so the
-shape below is the contract the parser reads against (schema-on-read), while the
+shape below is what the parser reads against (schema-on-read), while the
 tables are written with a fixed column order (schema-on-write).
 """
 

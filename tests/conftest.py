@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from ballotline.settings import SCALE_SETTINGS
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -21,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", SCALE_SETTINGS["spark.sql.streaming.stateStore.providerClass"])
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -125,7 +125,7 @@ def test_bootstrap_creates_tables_and_is_repeatable(spark):
     assert names == {"candidates", "voters", "votes"}
 
 
-def test_assignment_hash_matches_reference_expression(spark):
+def test_assignment_hash_matches_sql_expression(spark):
     con = duckdb.connect()
     keys = list(range(490000, 490050))
     want = {k: con.execute(f"SELECT CAST(concat('0x', substr(md5(concat('42:', {k})), 1, 8)) AS BIGINT)").fetchone()[0] % 3 for k in keys}

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-import people_reference as ref
+import plain_people as ref
 from ballotline.operators.people import people_landing, voter_rows
 from ballotline.plans.quality import quarantine_reasons
 from ballotline.schemas import MESSAGE_SCHEMA, VOTER_COLUMNS
@@ -143,7 +143,7 @@ def test_single_parse_in_plan(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_voter_rows_match_reference(spark, folder):
+def test_voter_rows_match_plain_python(spark, folder):
     from ballotline.session import tables
 
     path = data_dir(folder)
@@ -153,7 +153,7 @@ def test_voter_rows_match_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_quarantine_matches_reference(spark, folder):
+def test_quarantine_matches_plain_python(spark, folder):
     from ballotline.session import tables
 
     path = data_dir(folder)
@@ -166,7 +166,7 @@ def test_quarantine_matches_reference(spark, folder):
     assert got == want
 
 
-def test_landing_row_count_matches_reference(spark):
+def test_landing_row_count_matches_plain_python(spark):
     from ballotline.session import tables
 
     path = data_dir("odd")

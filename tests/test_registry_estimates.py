@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import people_reference as ref
+import plain_people as ref
 from ballotline.plans import estimates, models, registry
 from ballotline.schemas import VOTER_COLUMNS
 from ballotline.session import tables

@@ -7,7 +7,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-import people_reference as ref
+import plain_people as ref
 from ballotline.functions.stats import chi_square_sf
 from ballotline.plans import quality, reports
 from conftest import data_dir
