@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ballotline.functions.fields import full_name, voter_street
 from ballotline.functions.payload import people_array
-from ballotline.schemas import ENVELOPE, ENVELOPE_USED, PERSON, SECRET_LOGIN_LEAVES, VOTER_COLUMNS
+from ballotline.schemas import ENVELOPE_PEOPLE, ENVELOPE_USED, PERSON, SECRET_LOGIN_LEAVES, VOTER_COLUMNS
 
 RECORD_KEYS = ["partition", "offset"]
 
@@ -106,5 +106,5 @@ def landing_columns() -> list[Column]:
 
 def people_landing(messages: DataFrame) -> DataFrame:
     """Every person of every record with all its leaves, no age filter, keyed by record and position."""
-    people = explode_people(messages, ENVELOPE, keep=["partition", "offset"])
+    people = explode_people(messages, ENVELOPE_PEOPLE, keep=["partition", "offset"])
     return people.select("partition", "offset", F.col("position").cast("int").alias("position"), *landing_columns())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ballotline.functions.fields import utc_hour
 from ballotline.operators.people import explode_people
 from ballotline.operators.votes import distinct_votes
-from ballotline.schemas import ENVELOPE
+from ballotline.schemas import ENVELOPE_PEOPLE
 from ballotline.session import new_work_dir, tables
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def name_tokens(name: Column) -> Column:
 
 def labelled_people(messages: DataFrame) -> DataFrame:
     """Every person with record keys, trimmed first name and a valid gender label or NULL."""
-    people = explode_people(messages, ENVELOPE, keep=["partition", "offset"])
+    people = explode_people(messages, ENVELOPE_PEOPLE, keep=["partition", "offset"])
     label = F.lower(F.trim(F.col("person.gender")))
     return people.select(
         "partition",
@@ -118,7 +118,7 @@ def impute_gender(model: PipelineModel, people: DataFrame) -> DataFrame:
 
 def coordinate_vectors(messages: DataFrame) -> DataFrame:
     """Voter rows with coordinates, as points on the unit sphere (no wrap at 180 degrees)."""
-    people = explode_people(messages, ENVELOPE, keep=["partition", "offset"])
+    people = explode_people(messages, ENVELOPE_PEOPLE, keep=["partition", "offset"])
     rows = people.select(
         "partition",
         "offset",

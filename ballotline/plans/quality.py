@@ -18,7 +18,7 @@ from ballotline.functions.fields import real_birth_date, utc_day, utc_hour, whol
 from ballotline.functions.payload import decode_payload, envelope_shape, parse_envelope, people_array
 from ballotline.operators.candidates import feed_reasons
 from ballotline.operators.people import explode_people, flatten_voters, voter_columns, eligible_voters
-from ballotline.schemas import ENVELOPE, ENVELOPE_USED, INTEGER_LEAVES
+from ballotline.schemas import ENVELOPE_PEOPLE, ENVELOPE_USED, INTEGER_LEAVES
 from ballotline.session import new_work_dir, tables
 
 # Records are grouped into blocks of this many offsets when a running value is needed
@@ -284,7 +284,7 @@ def nationality_counts(messages: DataFrame) -> DataFrame:
 
 def registration_bands(messages: DataFrame) -> DataFrame:
     """Voter rows and median age per years since registration with the person service."""
-    people = explode_people(messages, ENVELOPE, keep=[])
+    people = explode_people(messages, ENVELOPE_PEOPLE, keep=[])
     voters = people.select(
         F.col("person.dob.age").alias("age"), F.col("person.registered.age").alias("registered_years")
     ).where(F.col("age") > 18)

@@ -20,12 +20,12 @@ from ballotline.functions.fields import (
     hour_batch_end,
     voter_street,
 )
-from ballotline.functions.payload import decode_payload, first_person, parse_envelope, people_array_text
+from ballotline.functions.payload import decode_payload, envelope_shape_text, first_person, parse_envelope, people_array_text
 from ballotline.operators.candidates import CANDIDATE_MIN_AGE, added_candidates, candidate_columns, candidate_shortfall
 from ballotline.operators.people import explode_people, flatten_voters, voter_rows
 from ballotline.operators.votes import assign_candidate, derive_votes
 from ballotline.plans.ingest import hourly_voter_rows, run_batch_ingest
-from ballotline.schemas import ENVELOPE, ENVELOPE_USED, MESSAGE_SCHEMA, VOTER_COLUMNS, VOTERS_KEY
+from ballotline.schemas import ENVELOPE, ENVELOPE_PEOPLE, ENVELOPE_USED, MESSAGE_SCHEMA, VOTER_COLUMNS, VOTERS_KEY
 from ballotline.session import new_work_dir, tables
 from ballotline.sources.messages import file_stream
 from ballotline.sources.tables import key_ordered
@@ -49,10 +49,15 @@ def decoded_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Record values parsed against the full envelope schema."""
-    return _messages(spark, folder).select(
-        "partition", "offset", parse_envelope(decode_payload("value"), ENVELOPE).alias("envelope")
-    )
+    """Record values parsed against the full envelope schema; NULL for text that is not one JSON object.
+
+    The full schema includes `info`, so a record cut off inside it could come back half
+    read; the shape check (a second, lightweight parse) rules those out.
+    """
+    text = decode_payload("value")
+    whole = envelope_shape_text(text)
+    envelope = F.when(whole.isNotNull() & whole["_corrupt_record"].isNull(), parse_envelope(text, ENVELOPE))
+    return _messages(spark, folder).select("partition", "offset", envelope.alias("envelope"))
 
 
 def envelope_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +67,7 @@ def envelope_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def exploded_results(spark: SparkSession, folder: str) -> DataFrame:
     """One row per person of each record."""
-    return explode_people(_messages(spark, folder), ENVELOPE, keep=["partition", "offset"])
+    return explode_people(_messages(spark, folder), ENVELOPE_PEOPLE, keep=["partition", "offset"])
 
 
 def flattened_voters(spark: SparkSession, folder: str) -> DataFrame:

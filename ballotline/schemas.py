@@ -83,6 +83,12 @@ INFO = _struct(("seed", S), ("results", I), ("page", I), ("version", S))
 # The full envelope: {"results": [person, ...], "info": {...}}.
 ENVELOPE = _struct(("results", ArrayType(PERSON)), ("info", INFO))
 
+# What people are parsed against: the envelope without `info`, which is never used.
+# Leaving it out also keeps a record cut off inside `info` from being half-read: the
+# parser then fails while skipping it and the record yields nobody, as any other
+# truncated record does.
+ENVELOPE_PEOPLE = _struct(("results", ArrayType(PERSON)))
+
 # Only the leaves the voters and candidates tables use.  Parsing against this pruned
 # shape gives the same values for those leaves (a bad leaf never spoils its siblings)
 # while skipping the work of building the unused ones.

@@ -181,3 +181,12 @@ def test_voters_repartitioned_equal(spark):
     a = Counter(voter_rows(msgs, keep=[]).collect())
     b = Counter(voter_rows(msgs.repartition(13, F.col("offset")), keep=[]).collect())
     assert a == b
+
+
+def test_record_cut_inside_info_yields_nobody(spark):
+    text = envelope(person())
+    cut = text[: text.rfind('"page": ') + len('"page": ')]
+    msgs = messages(spark, [cut])
+    assert voter_rows(msgs, keep=[]).count() == 0
+    assert people_landing(msgs).count() == 0
+    assert [r.reason for r in quarantine_reasons(msgs).collect()] == ["not_an_object"]
