@@ -49,6 +49,24 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
     return nobody.select("partition", "offset", "timestamp", reason.alias("reason"), "text")
 
 
+QUARANTINE_REASONS = ["null_value", "not_an_object", "no_results", "empty_results"]
+
+
+def hourly_quarantine_rate(messages: DataFrame) -> DataFrame:
+    """Per record hour: records, records yielding nobody, their share, and counts per reason."""
+    reasons = quarantine_reasons(messages).select("partition", "offset", "reason")
+    keyed = messages.select("partition", "offset", utc_hour(F.col("timestamp")).alias("hour"))
+    joined = keyed.join(reasons, ["partition", "offset"], "left")
+    per = joined.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("reason").alias("quarantined"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in QUARANTINE_REASONS],
+    )
+    return per.select(
+        "hour", "records", "quarantined", (F.col("quarantined") / F.col("records")).alias("quarantine_share"), *QUARANTINE_REASONS
+    )
+
+
 def eligibility_classes(messages: DataFrame) -> DataFrame:
     """People per eligibility class: age_null, under_18, exactly_18, voter."""
     people = explode_people(messages, ENVELOPE_USED, keep=[])
@@ -350,6 +368,11 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of records per hour that yield nobody, by reason, to watch the producer's health."""
+    return hourly_quarantine_rate(tables(spark, folder).voter_messages)
+
+
 def people_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every person of every record, all leaves but the login secrets, keyed by record and position."""
     from ballotline.operators.people import people_landing as landing
