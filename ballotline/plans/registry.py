@@ -174,7 +174,7 @@ def voter_address_history(spark: SparkSession, folder: str) -> DataFrame:
 def compact_tables(register: DataFrame, vote_log: DataFrame, voters_path: str, votes_path: str, files: int = 4) -> None:
     """Rewrite voters and votes as `files` files each, rows sorted by key inside every file.
 
-    The range split is on the key plus a row hash, so an id holding a large share of
+    The targets must be new paths; the stored tables are read, never overwritten.  The range split is on the key plus a row hash, so an id holding a large share of
     rows is spread over several files instead of making one huge file.
     """
     salt = "_salt"
@@ -190,7 +190,7 @@ def rewrite_salted(df: DataFrame, path: str, key: list[str], files: int, salt: s
         df.repartitionByRange(files, *order, F.col(salt))
         .sortWithinPartitions(*order)
         .drop(salt)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
 

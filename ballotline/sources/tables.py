@@ -112,8 +112,8 @@ def append_candidates(candidates: DataFrame, path: str) -> None:
 
 
 def rewrite_table(df: DataFrame, path: str, key: list[str], files: int) -> None:
-    """Write a table as `files` files sorted by key (the source must be a different path)."""
-    key_ordered(df, key, files).write.mode("overwrite").parquet(path)
+    """Write a table as `files` files sorted by key, to a path that must not exist yet."""
+    key_ordered(df, key, files).write.mode("errorifexists").parquet(path)
 
 
 def check_required(df: DataFrame, columns: list[str] = REQUIRED_PERSON_COLUMNS) -> None:
