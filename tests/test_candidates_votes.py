@@ -14,7 +14,7 @@ from ballotline.plans.ingest import bootstrap, run_batch_ingest, seed_candidates
 from ballotline.schemas import CANDIDATES_SCHEMA
 from ballotline.session import new_work_dir, tables
 from ballotline.sources.tables import append_candidates
-from conftest import data_dir
+from paths import data_dir
 from test_people import envelope, person
 
 

@@ -10,7 +10,7 @@ import plain_people as ref
 from ballotline.operators.people import people_landing, voter_rows
 from ballotline.plans.quality import quarantine_reasons
 from ballotline.schemas import MESSAGE_SCHEMA, VOTER_COLUMNS
-from conftest import data_dir
+from paths import data_dir
 from oracle import norm
 
 

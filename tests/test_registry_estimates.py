@@ -12,7 +12,7 @@ import plain_people as ref
 from ballotline.plans import estimates, models, registry
 from ballotline.schemas import VOTER_COLUMNS
 from ballotline.session import tables
-from conftest import data_dir
+from paths import data_dir
 from oracle import norm
 
 FOLDERS = ["sf0.01", "odd"]

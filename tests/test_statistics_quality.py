@@ -10,7 +10,7 @@ import pytest
 import plain_people as ref
 from ballotline.functions.stats import chi_square_sf
 from ballotline.plans import quality, reports
-from conftest import data_dir
+from paths import data_dir
 
 
 def test_chi_square_tail_known_values():

@@ -20,7 +20,7 @@ from ballotline.streaming.ingest import (
     stream_message_quarantine,
     voting_stream_ingest,
 )
-from conftest import data_dir
+from paths import data_dir
 
 FOLDER = "sf0.01"
 
