@@ -112,7 +112,7 @@ def replace_table(
     """
     location = os.path.join(table_root, f"version={uuid.uuid4().hex}")
     rewrite_table(df, location, VOTERS_KEY, files)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(table_root, f'{database}.db')}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} USING parquet LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {database}.{table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(f"{database}.{table}")

@@ -124,7 +124,7 @@ def check_required(df: DataFrame, columns: list[str] = REQUIRED_PERSON_COLUMNS)
 
 
 # Table definitions, created if missing; `{db}` and `{location}` are filled in.
-CREATE_DATABASE = "CREATE DATABASE IF NOT EXISTS {db}"
+CREATE_DATABASE = "CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'"
 CREATE_CANDIDATES = (
     "CREATE TABLE IF NOT EXISTS {db}.candidates ("
     "id STRING NOT NULL, first_name STRING NOT NULL, last_name STRING NOT NULL, full_name STRING, "
@@ -156,7 +156,7 @@ def create_voting_tables(spark: SparkSession, database: str, warehouse: str) ->
     Running it again changes nothing.  Returns each table's location.
     """
     locations = table_locations(warehouse)
-    spark.sql(CREATE_DATABASE.format(db=database))
+    spark.sql(CREATE_DATABASE.format(db=database, location=os.path.join(warehouse, f"{database}.db")))
     spark.sql(CREATE_CANDIDATES.format(db=database, location=locations["candidates"]))
     spark.sql(CREATE_VOTERS.format(db=database, location=locations["voters"]))
     spark.sql(CREATE_VOTES.format(db=database, location=locations["votes"]))
