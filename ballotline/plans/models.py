@@ -116,6 +116,20 @@ def impute_gender(model: PipelineModel, people: DataFrame) -> DataFrame:
     )
 
 
+def load_gender_model(path: str) -> PipelineModel:
+    """A gender model saved by `gender_imputation`, for reuse."""
+    return PipelineModel.load(path)
+
+
+def impute_gender_stream(model: PipelineModel, messages: DataFrame) -> DataFrame:
+    """Predictions for people without a valid gender label, on a record stream as it arrives.
+
+    The fitted pipeline is stateless, so the same transform that scores a table scores
+    each micro-batch of a stream.
+    """
+    return impute_gender(model, labelled_people(messages))
+
+
 def coordinate_vectors(messages: DataFrame) -> DataFrame:
     """Voter rows with coordinates, as points on the unit sphere (no wrap at 180 degrees)."""
     people = explode_people(messages, ENVELOPE_PEOPLE, keep=["partition", "offset"])

@@ -174,3 +174,14 @@ def test_batch_ingest_votes_match_sql(spark):
     before = sorted(votes.collect())
     run_batch_ingest(t.voter_messages, t.candidate_roster, os.path.join(work, "voters"), os.path.join(work, "votes"))
     assert sorted(spark.read.parquet(os.path.join(work, "votes")).collect()) == before
+
+
+def test_assignment_plan_broadcasts_candidates(spark):
+    t = tables(spark, data_dir("sf0.01"))
+    from ballotline.plans.ingest import hourly_votes, hourly_voter_rows
+
+    votes = hourly_votes(hourly_voter_rows(t.voter_messages, "r"), t.candidate_roster)
+    plan = votes._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("from_json") == 1

@@ -1,6 +1,7 @@
 """Register upkeep against brute force, estimates against exact figures, the gender model's accuracy."""
 
 import math
+import os
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -132,6 +133,9 @@ def test_register_dedup_and_compaction(spark, folder):
     for r in files:
         by_file[r.f].append(r.id)
     assert len(by_file) <= 4
+    for ids in by_file.values():
+        keys = [(i is not None, (i or "").encode("utf-8")) for i in ids]
+        assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -268,3 +272,21 @@ def test_forecast_and_clusters_shapes(spark):
     cl = models.voter_region_clusters(spark, path)
     assert cl.select("cluster").distinct().count() <= models.CLUSTERS
     assert cl.count() == cl.select("partition", "offset", "position").distinct().count()
+
+
+def test_saved_gender_model_scores_a_stream(spark):
+    from ballotline.session import new_work_dir
+    from ballotline.sources.messages import file_stream
+    from ballotline.streaming.monitors import start_append
+
+    path = data_dir("sf0.01")
+    people = models.labelled_people(tables(spark, path).voter_messages)
+    model, _ = models.train_gender_model(people)
+    work = new_work_dir(spark, "test-gender-stream")
+    model.save(os.path.join(work, "model"))
+    loaded = models.load_gender_model(os.path.join(work, "model"))
+    stream = models.impute_gender_stream(loaded, file_stream(spark, path, glob="voter_messages.parquet"))
+    start_append(stream, os.path.join(work, "out"), os.path.join(work, "cp")).awaitTermination()
+    got = sorted(spark.read.parquet(os.path.join(work, "out")).select("partition", "offset", "position", "predicted").collect())
+    want = sorted(models.impute_gender(model, people).select("partition", "offset", "position", "predicted").collect())
+    assert got == want
