@@ -37,7 +37,8 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
         people_array("value", ENVELOPE_USED).alias("_people"),
         envelope_shape("value").alias("_shape"),
     )
-    nobody = shaped.where(F.col("_people").isNull() | (F.size("_people") == 0))
+    # One expression, so the people parse is evaluated once per record.
+    nobody = shaped.where(F.coalesce(F.size("_people"), F.lit(0)) <= 0)
     results = F.col("_shape.results")
     reason = (
         F.when(F.col("_null"), "null_value")
