@@ -232,7 +232,7 @@ def test_sampled_share_is_reproducible_and_close(spark):
         assert abs(r.est_share - s) <= 4 * math.sqrt(s * (1 - s) / (0.01 * n))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_age_quantiles_rank_tolerance(spark, folder):
     path = data_dir(folder)
     con = duckdb.connect()
@@ -249,7 +249,7 @@ def test_age_quantiles_rank_tolerance(spark, folder):
         for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             target = math.ceil(p * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
-            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values)
 
 
 def test_gender_model_held_out_accuracy(spark):
