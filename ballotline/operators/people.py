@@ -14,8 +14,6 @@ from ballotline.functions.fields import full_name, voter_street
 from ballotline.functions.payload import people_array
 from ballotline.schemas import ENVELOPE_PEOPLE, ENVELOPE_USED, PERSON, SECRET_LOGIN_LEAVES, VOTER_COLUMNS
 
-RECORD_KEYS = ["partition", "offset"]
-
 # Voters must be older than this; 18-year-olds and unknown ages are not voters.
 VOTER_MIN_AGE_EXCLUSIVE = 18
 

@@ -6,7 +6,6 @@ source's columns stands in for it; both give the same frame, so one transform se
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,8 +70,3 @@ def file_stream(
     stream = reader.parquet(folder)
     return stream.repartition(min_partitions) if min_partitions else stream
 
-
-def topic_table(spark: SparkSession, folder: str, name: str = "voter_messages") -> DataFrame:
-    """The topic's records as a batch table."""
-    ensure_utc(spark)
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))

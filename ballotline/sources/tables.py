@@ -25,9 +25,7 @@ from ballotline.schemas import (
     VOTE_COLUMNS,
     VOTER_COLUMNS,
     VOTERS_KEY,
-    VOTERS_SCHEMA,
     VOTES_KEY,
-    VOTES_SCHEMA,
 )
 
 
@@ -185,6 +183,3 @@ def jdbc_append(
         writer = writer.option(k, v)
     writer.save()
 
-
-VOTERS_TABLE_SCHEMA = VOTERS_SCHEMA
-VOTES_TABLE_SCHEMA = VOTES_SCHEMA
