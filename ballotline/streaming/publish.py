@@ -29,6 +29,11 @@ def start_archive(messages: DataFrame, path: str, checkpoint: str, available_now
     return start_append(archive_rows(messages), path, checkpoint, available_now, partition_by=["day"])
 
 
+def publish_to_kafka(responses: DataFrame, servers: str, topic: str) -> None:
+    """Publish successful responses of a table to a Kafka topic in one batch write."""
+    publishable_messages(responses).write.format("kafka").options(**kafka_publish_options(servers, topic)).save()
+
+
 def start_publish_to_kafka(responses: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
     """Publish successful responses to a Kafka topic (at least once: an unfinished batch is resent)."""
     return (
