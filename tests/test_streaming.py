@@ -208,3 +208,34 @@ def test_window_counts_and_dedup_survive_restart(spark):
     dedup = spark.read.parquet(firsts)
     ids = voter_rows(tables(spark, data_dir(FOLDER)).voter_messages).where("id is not null").select("id").distinct().count()
     assert dedup.count() == dedup.select("id").distinct().count() == ids
+
+
+def test_candidates_are_read_afresh_each_batch(spark):
+    from test_candidates_votes import roster_frame
+
+    folder = data_dir(FOLDER)
+    work = new_work_dir(spark, "test-fresh-roster")
+    staged = split_into_files(spark, folder, os.path.join(work, "staged"), 2)
+    watched, roster_path = os.path.join(work, "watched"), os.path.join(work, "roster")
+    voters, votes, cp = (os.path.join(work, n) for n in ("voters", "votes", "cp"))
+    roster_frame(spark, ["c1"]).write.parquet(roster_path)
+    seen = []
+
+    class Recording(VotingBatchWriter):
+        def write_votes(self, rows, candidates, batch_id, n):
+            seen.append(n)
+            super().write_votes(rows, candidates, batch_id, n)
+
+    def candidates():
+        return spark.read.parquet(roster_path)
+
+    os.makedirs(watched)
+    for i, piece in enumerate(staged):
+        os.symlink(piece, os.path.join(watched, os.path.basename(piece)))
+        writer = Recording(voters, votes, candidates, run="r")
+        start_voting_stream(file_stream(spark, watched + "/*"), voters, votes, cp, candidates, available_now=True, writer=writer).awaitTermination()
+        # A candidate joins the roster between the two batches.
+        roster_frame(spark, [f"c{i + 2}"]).write.mode("append").parquet(roster_path)
+    assert seen == [1, 2]
+    used = {r.candidate_id for r in spark.read.parquet(votes).select("candidate_id").distinct().collect()}
+    assert used <= {"c1", "c2"}
