@@ -102,11 +102,14 @@ def replace_table(
     df: DataFrame,
     table_root: str,
     database: str = "voting",
-    table: str = "voters",
+    table: str = "current_voters",
     files: int = 8,
 ) -> str:
     """Write a new version of a table and switch the catalog table to it in one step.
 
+    The merged voters (one current row per id) are their own table, apart from the
+    append-only voters table the stream job writes.
+
     Readers of the catalog table see the old version or the new one, never a mix; the
     old version's files are kept.  Returns the new version's location.
     """
