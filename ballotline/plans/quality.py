@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -111,7 +111,7 @@ _LEAF_PATHS = {
 _TOKEN = r'("(?:[^"\\]|\\.)*"|[^,{}\[\]]+)'
 
 
-def _leaf_token(parent: F.Column, key: str) -> tuple[F.Column, F.Column]:
+def _leaf_token(parent: Column, key: str) -> tuple[Column, Column]:
     """(value text as get_json_object gives it, the raw JSON token after the key or '')."""
     value = F.get_json_object(parent, f"$.{key}")
     token = F.regexp_extract(parent, f'"{key}":{_TOKEN}', 1)

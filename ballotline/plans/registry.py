@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline.functions.text import email_key, name_key, phone_key
@@ -27,7 +27,7 @@ ADDRESS = ["street", "city", "state", "country"]
 HISTORY_CHUNK_SECONDS = 60
 
 
-def _whole_row(columns: list[str]) -> F.Column:
+def _whole_row(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 

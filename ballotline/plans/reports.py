@@ -9,7 +9,7 @@ multiply counts and a voter with very many votes never becomes a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotline.functions.fields import utc_hour
@@ -23,7 +23,7 @@ def _all() -> Window:
     return Window.partitionBy()
 
 
-def _share(count: str, over: Window) -> F.Column:
+def _share(count: str, over: Window) -> Column:
     return F.try_divide(F.col(count).cast("double"), F.sum(count).over(over))
 
 
