@@ -190,3 +190,12 @@ def test_record_cut_inside_info_yields_nobody(spark):
     assert voter_rows(msgs, keep=[]).count() == 0
     assert people_landing(msgs).count() == 0
     assert [r.reason for r in quarantine_reasons(msgs).collect()] == ["not_an_object"]
+
+
+@pytest.mark.parametrize("raw", [b"\xff\xfeabc", b"a\xe2\x82", b"a\xe2\x82b", b"\xc3\xa9ok", b"\xed\xa0\x80x", b"\xf0\x9f\x98", None])
+def test_payload_decoding_replaces_bad_bytes(spark, raw):
+    # Made-up byte strings with invalid or cut-off UTF-8 sequences.
+    from ballotline.functions.payload import decode_payload
+
+    got = spark.createDataFrame([(raw,)], "value binary").select(decode_payload("value").alias("t")).first().t
+    assert got == (None if raw is None else raw.decode("utf-8", "replace"))
