@@ -66,16 +66,18 @@ def heavy_hitter_cities(messages: DataFrame, support: float = HEAVY_HITTER_SUPPO
     """Cities holding at least `support` of voter rows, with their row counts, most first.
 
     A frequent-items pass (Misra-Gries counters, at most 1/support of them) proposes
-    candidates; only those candidates are then counted, through a broadcast filter
-    whose size is bounded by 1/support, so no group-by over all cities runs.
+    candidates; a second pass counts rows keyed by candidate city or by "other", a
+    group-by of at most 1/support + 1 groups that combines map-side.  The candidate list
+    is the only thing brought to the driver, and its size is bounded by 1/support.
     """
-    voters = _voter_rows(messages).where(F.col("city").isNotNull()).select("city").cache()
-    candidates = voters.stat.freqItems(["city"], support).select(F.explode("city_freqItems").alias("city"))
-    counted = voters.join(F.broadcast(candidates), "city").groupBy("city").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = voters.count()
-    kept = counted.where(F.col("approx_rows") >= F.lit(support * total))
+    voters = _voter_rows(messages).where(F.col("city").isNotNull()).select("city")
+    candidates = voters.stat.freqItems(["city"], support).first()[0] or []
+    key = F.when(F.col("city").isin(*candidates), F.col("city")) if candidates else F.lit(None).cast("string")
+    per = voters.groupBy(key.alias("city")).agg(F.count(F.lit(1)).alias("approx_rows"))
+    with_total = per.withColumn("_n", F.sum("approx_rows").over(Window.partitionBy()))
+    kept = with_total.where(F.col("city").isNotNull() & (F.col("approx_rows") >= F.lit(support) * F.col("_n")))
     ranked = kept.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("approx_rows"), "city")))
-    return ranked.where(F.col("_r") <= top).drop("_r")
+    return ranked.where(F.col("_r") <= top).drop("_r", "_n")
 
 
 def sampled_shares(vote_log: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
