@@ -185,3 +185,18 @@ def test_assignment_plan_broadcasts_candidates(spark):
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_top_up_returns_fewer_when_the_feed_runs_out(spark):
+    # A made-up feed with one eligible person and one too young.
+    feed = feed_frame(spark, [(200, envelope(person(uuid="old", age=40))), (200, envelope(person(uuid="young", age=20)))])
+    got = [r.id for r in added_candidates(feed, roster_frame(spark, [])).collect()]
+    assert got == ["old"]
+
+
+def test_voter_key_gives_each_voter_its_own_candidate(spark):
+    roster = roster_frame(spark, ["a", "b", "c"])
+    rows = spark.range(600).select(F.lit(1).alias("batch_id"), F.col("id").cast("string").alias("id"))
+    per_batch = assign_candidate(rows, roster, F.col("batch_id")).select("candidate_id").distinct().count()
+    per_voter = assign_candidate(rows, roster, F.col("id")).select("candidate_id").distinct().count()
+    assert per_batch == 1 and per_voter == 3
