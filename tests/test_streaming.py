@@ -239,3 +239,34 @@ def test_candidates_are_read_afresh_each_batch(spark):
     assert seen == [1, 2]
     used = {r.candidate_id for r in spark.read.parquet(votes).select("candidate_id").distinct().collect()}
     assert used <= {"c1", "c2"}
+
+
+class SlowVotes(VotingBatchWriter):
+    """Pauses between the voters write and the votes write, so a stop can land mid-batch."""
+
+    def write_votes(self, rows, candidates, batch_id, n):
+        import time
+
+        time.sleep(3)
+        super().write_votes(rows, candidates, batch_id, n)
+
+
+def test_stop_in_the_middle_of_a_batch_then_resume(spark):
+    import time
+
+    folder = data_dir(FOLDER)
+    work = new_work_dir(spark, "test-midbatch")
+    voters, votes, cp = (os.path.join(work, n) for n in ("voters", "votes", "cp"))
+    roster = roster_reader(spark, folder)
+    source = file_stream(spark, folder, glob="voter_messages.parquet")
+    q = start_voting_stream(source, voters, votes, cp, roster, processing_time="1 second", writer=SlowVotes(voters, votes, roster, run="r"))
+    deadline = time.time() + 60
+    while not os.path.exists(voters) and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    assert os.path.exists(voters)
+    q = start_voting_stream(source, voters, votes, cp, roster, available_now=True, writer=VotingBatchWriter(voters, votes, roster, run="r"))
+    q.awaitTermination()
+    got = spark.read.parquet(voters)
+    assert Counter(got.select(*VOTER_COLUMNS).collect()) == batch_voters(spark, folder)
+    assert spark.read.parquet(votes).count() == got.count()
