@@ -40,8 +40,9 @@ def split_into_files(spark, folder, target, pieces):
     return paths
 
 
-def test_stream_equals_batch(spark):
-    folder = data_dir(FOLDER)
+@pytest.mark.parametrize("name", [FOLDER, "odd"])
+def test_stream_equals_batch(spark, name):
+    folder = data_dir(name)
     out = voting_stream_ingest(spark, folder)
     assert Counter(out.select(*VOTER_COLUMNS).collect()) == batch_voters(spark, folder)
     per_batch = out.groupBy("voting_time").agg(F.countDistinct("candidate_id").alias("n")).collect()
@@ -107,8 +108,9 @@ def test_replay_after_failure_between_writes(spark):
     assert spark.read.parquet(votes).count() == got.count()
 
 
-def test_quarantine_side_output(spark):
-    folder = data_dir(FOLDER)
+@pytest.mark.parametrize("name", [FOLDER, "odd"])
+def test_quarantine_side_output(spark, name):
+    folder = data_dir(name)
     got = stream_message_quarantine(spark, folder)
     want = quarantine_reasons(tables(spark, folder).voter_messages)
     assert Counter(got.collect()) == Counter(want.collect())
