@@ -26,19 +26,20 @@ from ballotline.session import new_work_dir, tables
 OFFSET_BLOCK = 1 << 16
 
 
-def quarantine_reasons(messages: DataFrame) -> DataFrame:
-    """Every record that yields no person, with why: partition, offset, timestamp, reason, text."""
-    shaped = messages.select(
+def reasons_for_nobody(records: DataFrame) -> DataFrame:
+    """Why each of these records yields no person: partition, offset, timestamp, reason, text.
+
+    Only records already known to yield nobody are given here, so the second, shape
+    parse runs on them alone.
+    """
+    shaped = records.select(
         "partition",
         "offset",
         "timestamp",
         F.col("value").isNull().alias("_null"),
         decode_payload("value").alias("text"),
-        people_array("value", ENVELOPE_USED).alias("_people"),
         envelope_shape("value").alias("_shape"),
     )
-    # One expression, so the people parse is evaluated once per record.
-    nobody = shaped.where(F.coalesce(F.size("_people"), F.lit(0)) <= 0)
     results = F.col("_shape.results")
     reason = (
         F.when(F.col("_null"), "null_value")
@@ -47,7 +48,14 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
         .when(results == "[]", "empty_results")
         .otherwise("no_results")
     )
-    return nobody.select("partition", "offset", "timestamp", reason.alias("reason"), "text")
+    return shaped.select("partition", "offset", "timestamp", reason.alias("reason"), "text")
+
+
+def quarantine_reasons(messages: DataFrame) -> DataFrame:
+    """Every record that yields no person, with why: partition, offset, timestamp, reason, text."""
+    # One expression, so the people parse is evaluated once per record.
+    nobody = messages.where(F.coalesce(F.size(people_array("value", ENVELOPE_USED)), F.lit(0)) <= 0)
+    return reasons_for_nobody(nobody)
 
 
 QUARANTINE_REASONS = ["null_value", "not_an_object", "no_results", "empty_results"]

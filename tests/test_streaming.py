@@ -272,3 +272,22 @@ def test_stop_in_the_middle_of_a_batch_then_resume(spark):
     got = spark.read.parquet(voters)
     assert Counter(got.select(*VOTER_COLUMNS).collect()) == batch_voters(spark, folder)
     assert spark.read.parquet(votes).count() == got.count()
+
+
+@pytest.mark.parametrize("name", [FOLDER, "odd"])
+def test_quarantine_stream_keeps_the_voters_path(spark, name):
+    from ballotline.functions.fields import batch_timestamp
+    from ballotline.streaming.ingest import QuarantiningBatchWriter
+
+    folder = data_dir(name)
+    work = new_work_dir(spark, "test-quarantine-voters")
+    q_path, voters, votes, cp = (os.path.join(work, n) for n in ("quarantine", "voters", "votes", "cp"))
+    writer = QuarantiningBatchWriter(q_path, voters, votes, roster_reader(spark, folder), "r")
+    source = file_stream(spark, folder, glob="voter_messages.parquet").withColumn("voting_time", batch_timestamp())
+    source.writeStream.foreachBatch(writer).option("checkpointLocation", cp).trigger(availableNow=True).start().awaitTermination()
+    got = spark.read.parquet(voters)
+    assert Counter(got.select(*VOTER_COLUMNS).collect()) == batch_voters(spark, folder)
+    assert spark.read.parquet(votes).count() == got.count()
+    quarantined = {(r.partition, r.offset) for r in spark.read.parquet(q_path).collect()}
+    voter_records = {(r.partition, r.offset) for r in voter_rows(tables(spark, folder).voter_messages).collect()}
+    assert not quarantined & voter_records
