@@ -291,3 +291,24 @@ def test_quarantine_stream_keeps_the_voters_path(spark, name):
     quarantined = {(r.partition, r.offset) for r in spark.read.parquet(q_path).collect()}
     voter_records = {(r.partition, r.offset) for r in voter_rows(tables(spark, folder).voter_messages).collect()}
     assert not quarantined & voter_records
+
+
+def test_compacted_update_log_reads_the_same(spark):
+    from ballotline.schemas import VOTES_SCHEMA
+
+    work = new_work_dir(spark, "test-compact-log")
+    pieces = _staged_votes_and_messages(spark, work)
+    votes_dir, counts, cp = os.path.join(work, "votes_in"), os.path.join(work, "counts"), os.path.join(work, "cp")
+    keys = ["window_start", "candidate_id"]
+    base = None
+    for i, piece in enumerate(pieces):
+        _link(piece, votes_dir, "votes")
+        votes = spark.readStream.schema(VOTES_SCHEMA).parquet(votes_dir + "/*")
+        monitors.start_update_log(monitors.windowed_vote_counts(votes), counts, cp).awaitTermination()
+        if i == 0:
+            base = os.path.join(work, "base-0")
+            monitors.compact_update_log(spark, counts, keys, base)
+    plain = Counter(monitors.latest_rows(spark, counts, keys).collect())
+    assert Counter(monitors.latest_rows(spark, counts, keys, base=base).collect()) == plain
+    monitors.compact_update_log(spark, counts, keys, os.path.join(work, "base-1"), previous=base)
+    assert Counter(monitors.latest_rows(spark, counts, keys, base=os.path.join(work, "base-1")).collect()) == plain
