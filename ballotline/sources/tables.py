@@ -183,3 +183,29 @@ def jdbc_append(
         writer = writer.option(k, v)
     writer.save()
 
+
+
+def jdbc_export(
+    spark: SparkSession,
+    voters: DataFrame,
+    votes: DataFrame,
+    url: str,
+    voters_table: str = "voters",
+    votes_table: str = "votes",
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+    require_keys: bool = False,
+) -> DataFrame:
+    """Append a load's voters and votes to a relational database; returns the voters table read back.
+
+    Columns land by name, whatever the frames' column order.  With `require_keys`, rows
+    with a NULL id, first name or last name are refused before either table is written.
+    """
+    if require_keys:
+        check_required(voters)
+    jdbc_append(voters.select(*VOTER_COLUMNS), url, voters_table, properties, batch_size)
+    jdbc_append(votes.select(*VOTE_COLUMNS), url, votes_table, properties, batch_size)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", voters_table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*VOTER_COLUMNS)
