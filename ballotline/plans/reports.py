@@ -357,6 +357,27 @@ def age_band_association(vote_log: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def momentum(vote_log: DataFrame, hours: int = 24) -> DataFrame:
+    """Each candidate's votes in the last `hours` of the log against the `hours` before.
+
+    The log ends at the hour after its latest vote.  Votes are counted per hour first,
+    so the end is found over hourly counts (bounded by the span), not over votes.
+    """
+    hourly = hourly_votes(vote_log).withColumn("_end", F.max("hour").over(_all()) + F.expr("INTERVAL 1 HOUR"))
+    age = (F.unix_seconds("_end") - F.unix_seconds("hour")) / 3600
+    per = hourly.groupBy("candidate_id").agg(
+        F.sum(F.when(age <= hours, F.col("votes")).otherwise(0)).cast("bigint").alias("votes_last"),
+        F.sum(F.when((age > hours) & (age <= 2 * hours), F.col("votes")).otherwise(0)).cast("bigint").alias("votes_before"),
+    )
+    return per.select(
+        "candidate_id",
+        "votes_last",
+        "votes_before",
+        (F.col("votes_last") - F.col("votes_before")).alias("change"),
+        F.try_divide((F.col("votes_last") - F.col("votes_before")).cast("double"), F.col("votes_before")).alias("growth"),
+    )
+
+
 # Jobs of (spark, folder) over the stored tables.
 
 
@@ -466,3 +487,8 @@ def age_band_candidate_association(spark: SparkSession, folder: str) -> DataFram
     """Chi-square test of candidate choice against age band."""
     t = tables(spark, folder)
     return age_band_association(t.vote_log, t.voter_register)
+
+
+def candidate_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Votes per candidate in the last 24 hours against the 24 hours before, with the change."""
+    return momentum(tables(spark, folder).vote_log)
