@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, function_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"ballotline.{module_name}"), function_name)
-    builder = SparkSession.builder.appName(f"ballotline {args.job}")
+    builder = SparkSession.builder.appName(f"ballotline {args.job}").config("spark.ui.enabled", "false")
     spark = (with_settings(builder) if args.cluster_settings else builder).getOrCreate()
     result = job(spark, args.folder)
     if args.out:
