@@ -81,3 +81,23 @@ def test_leaf_types_equal_brute_force(spark, folder):
         assert got[leaf].wrong_type == wrong[leaf]
         want = min(examples[leaf], key=lambda s: s.encode("utf-8")) if examples[leaf] else None
         assert got[leaf].example == want
+
+
+@pytest.mark.parametrize(
+    "report",
+    ["count_votes_per_candidate", "count_vote_share_by_state", "vote_cube_counts", "cumulative_hourly_votes", "rolling_share"],
+)
+def test_reports_unchanged_by_repartitioning(spark, report):
+    from collections import Counter
+
+    from ballotline.session import tables
+
+    t = tables(spark, data_dir("sf0.01"))
+    fn = getattr(reports, report)
+    second = t.candidate_roster if report == "count_votes_per_candidate" else t.voter_register
+
+    def run(vote_log, other):
+        args = (vote_log,) if report in ("cumulative_hourly_votes", "rolling_share") else (vote_log, other)
+        return Counter(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in fn(*args).collect())
+
+    assert run(t.vote_log, second) == run(t.vote_log.repartition(13), second.repartition(7))
