@@ -201,6 +201,32 @@ def hourly_forecast(vote_log: DataFrame, days: int = FORECAST_DAYS) -> DataFrame
     )
 
 
+def forecast_backtest(vote_log: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Forecast the last whole day of the history from the days before it and score it.
+
+    One row: mae (mean absolute error over the day's 24 hours), naive_mae (the error of
+    repeating the previous day), zero_mae (the error of forecasting no votes), hours.
+    """
+    per_hour = distinct_votes(vote_log).groupBy(utc_hour(F.col("voting_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("votes")
+    )
+    last_day = per_hour.agg(F.date_trunc("day", F.max("hour")).alias("_d")).select(F.col("_d") - F.expr("INTERVAL 1 DAY"))
+    cut = last_day.first()[0]
+    history = vote_log.where(F.col("voting_time") < F.lit(cut))
+    forecast = hourly_forecast(history, days).select("hour", "forecast_votes")
+    actual = per_hour.where((F.col("hour") >= F.lit(cut)) & (F.col("hour") < F.lit(cut) + F.expr("INTERVAL 1 DAY")))
+    previous = per_hour.select((F.col("hour") + F.expr("INTERVAL 1 DAY")).alias("hour"), F.col("votes").alias("_prev"))
+    scored = forecast.join(actual, "hour", "left").join(previous, "hour", "left").select(
+        F.coalesce("votes", F.lit(0)).alias("votes"), "forecast_votes", F.coalesce("_prev", F.lit(0)).alias("_prev")
+    )
+    return scored.agg(
+        F.avg(F.abs(F.col("votes") - F.col("forecast_votes"))).alias("mae"),
+        F.avg(F.abs(F.col("votes") - F.col("_prev"))).alias("naive_mae"),
+        F.avg(F.col("votes").cast("double")).alias("zero_mae"),
+        F.count(F.lit(1)).alias("hours"),
+    )
+
+
 # Jobs of (spark, folder).
 
 

@@ -290,3 +290,11 @@ def test_saved_gender_model_scores_a_stream(spark):
     got = sorted(spark.read.parquet(os.path.join(work, "out")).select("partition", "offset", "position", "predicted").collect())
     want = sorted(models.impute_gender(model, people).select("partition", "offset", "position", "predicted").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_backtest_beats_zero(spark, folder):
+    path = data_dir(folder)
+    r = models.forecast_backtest(tables(spark, path).vote_log).first()
+    assert r.hours == 24
+    assert r.mae < r.zero_mae
