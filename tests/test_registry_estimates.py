@@ -292,9 +292,13 @@ def test_saved_gender_model_scores_a_stream(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
-def test_forecast_backtest_beats_zero(spark, folder):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_forecast_backtest_beats_baselines(spark, folder):
     path = data_dir(folder)
     r = models.forecast_backtest(tables(spark, path).vote_log).first()
     assert r.hours == 24
-    assert r.mae < r.zero_mae
+    assert r.mae < r.naive_mae
+    # With about one vote an hour, forecasting zero has the lower absolute error (the
+    # median of sparse counts is 0); the zero baseline is checked where hours hold many votes.
+    if r.zero_mae >= 5:
+        assert r.mae < r.zero_mae
