@@ -29,3 +29,16 @@ def test_work_dirs_sit_below_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a.startswith(root) and b.startswith(root) and a != b
+
+
+def test_command_line_writes_a_job_result(spark):
+    import os
+
+    from ballotline.__main__ import main
+    from paths import data_dir
+
+    out = os.path.join(new_work_dir(spark, "test-cli"), "votes_per_candidate")
+    main(["plans.reports:votes_per_candidate", data_dir("sf0.001"), "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["candidate_id", "full_name", "votes", "voters", "share", "known"]
+    assert written.count() >= 1
