@@ -42,3 +42,18 @@ def test_command_line_writes_a_job_result(spark):
     written = spark.read.parquet(out)
     assert written.columns == ["candidate_id", "full_name", "votes", "voters", "share", "known"]
     assert written.count() >= 1
+
+
+def test_with_settings_applies_every_setting():
+    from ballotline.settings import SCALE_SETTINGS, with_settings
+
+    class Recorder:
+        def __init__(self):
+            self.seen = {}
+
+        def config(self, key, value):
+            self.seen[key] = value
+            return self
+
+    assert with_settings(Recorder()).seen == SCALE_SETTINGS
+    assert SCALE_SETTINGS["spark.sql.adaptive.skewJoin.enabled"] == "true"
