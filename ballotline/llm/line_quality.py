@@ -9,6 +9,7 @@ from column expressions, so it runs inside the scan without a shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,17 +87,21 @@ def repeated_words(tokens: Column) -> Column:
 
 def clean_line(line: Column, repeats: Column, rules: LineRules) -> Column:
     """Whether a line passes every rule; an empty line does.  `repeats`: whether its document repeats words at all."""
-    symbols = count_symbols(line)
+
+    def by_symbols(symbols: Column) -> Column:
+        cells = line.rlike(rf"(?:(?:^| )[|>](?= |$)[^|>]*){{{rules.cells}}}")
+        return (symbols > 0) & (((symbols >= rules.cells) & cells) | (symbols > rules.symbols * F.length(line)))
+
+    def furniture(lower: Column) -> Column:
+        return reduce(lambda a, b: a | b, [lower.contains(phrase) for phrase in BOILERPLATE])
+
     fails = (
-        ((symbols >= rules.cells) & line.rlike(rf"(?:(?:^| )[|>](?= |$)[^|>]*){{{rules.cells}}}"))
-        | (symbols > rules.symbols * F.length(line))
+        let(count_symbols(line), by_symbols)
         | line.rlike(rf"(?:\p{{Lu}}{{2,}}[^\p{{L}}]+){{{rules.capitals}}}")
         | (repeats & line.rlike(rf"(?:^| )([^ ]+)(?: \1){{{rules.stutter - 1}}}(?: |$)"))
         | ((F.length(line) >= rules.unpunctuated) & ~line.rlike(r"[.,;:!?…。،؟]"))
+        | let(F.lower(line), furniture)
     )
-    lower = F.lower(line)
-    for phrase in BOILERPLATE:
-        fails = fails | lower.contains(phrase)
     return ~fails
 
 
@@ -111,14 +116,20 @@ def assess(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     of_words = let(words(text), lambda t: F.struct(F.size(t).alias("n"), F.length(F.array_join(t, "")).alias("chars"), repeated_words(t).alias("repeated")))
-    found = docs.withColumn("_words", of_words).withColumns({
-        "n_words": F.col("_words.n").cast("long"),
-        "word_chars": F.col("_words.chars").cast("long"),
-        "n_symbols": count_symbols(text).cast("long"),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
-        "n_repeat_words": F.col("_words.repeated").cast("long"),
-        "clean_text": F.array_join(F.filter(F.split(text, "\n"), lambda line: clean_line(line, F.col("_words.repeated") > 0, rules)), "\n"),
-    }).drop("_words")
+
+    def measure(found: Column) -> Column:
+        return F.struct(
+            found["n"].cast("long").alias("n_words"),
+            found["chars"].cast("long").alias("word_chars"),
+            count_symbols(text).cast("long").alias("n_symbols"),
+            let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
+            found["repeated"].cast("long").alias("n_repeat_words"),
+            F.array_join(F.filter(F.split(text, "\n"), lambda line: clean_line(line, found["repeated"] > 0, rules)), "\n").alias("clean_text"),
+        )
+
+    # Rows made by a generator are computed once, whatever later filters and columns use of them.
+    replaced = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text"}
+    found = docs.select(*[F.col(f"`{name}`") for name in docs.columns if name not in replaced], F.inline(F.transform(F.array(of_words), measure)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     enough = F.length("clean_text") >= rules.kept_text * F.length(text)
     return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough)
