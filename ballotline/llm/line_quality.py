@@ -20,9 +20,10 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words that count as repeated when they come again in the same order
 
 # Phrases of page furniture that no sentence of an article needs.
+# Without their first letters, so that they are also found at the start of a sentence.
 BOILERPLATE = (
-    "accept all cookies", "we use cookies", "cookie settings", "enable javascript", "all rights reserved",
-    "click here to", "subscribe to our newsletter", "sign up for our newsletter", "share this page", "share this article",
+    "ccept all cookies", "e use cookies", "ookie settings", "nable javascript", "nable JavaScript", "ll rights reserved", "ll Rights Reserved",
+    "lick here to ", "ubscribe to our newsletter", "ign up for our newsletter", "hare this page", "hare this article",
 )
 
 
@@ -47,11 +48,13 @@ def without(text: Column, characters: str, instead: str = "") -> Column:
 
 def words(text: Column) -> Column:
     """Runs of anything but ASCII white space, in order."""
-    return F.array_remove(F.split(without(text, ASCII_SPACE[1:], " "), " "), "")
+    lines_only = F.replace(text, F.lit("\n"), F.lit(" "))
+    spaced = F.when(text.rlike(r"[\x09\x0B-\x0D]"), without(text, ASCII_SPACE[1:], " ")).otherwise(lines_only)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def count_symbols(text: Column) -> Column:
-    return F.length(text) - F.length(without(text, SYMBOLS))
+    return F.when(text.rlike(f"[{SYMBOLS}]"), F.length(text) - F.length(without(text, SYMBOLS))).otherwise(0)
 
 
 def let(value: Column, use) -> Column:
@@ -92,15 +95,12 @@ def clean_line(line: Column, repeats: Column, rules: LineRules) -> Column:
         cells = line.rlike(rf"(?:(?:^| )[|>](?= |$)[^|>]*){{{rules.cells}}}")
         return (symbols > 0) & (((symbols >= rules.cells) & cells) | (symbols > rules.symbols * F.length(line)))
 
-    def furniture(lower: Column) -> Column:
-        return reduce(lambda a, b: a | b, [lower.contains(phrase) for phrase in BOILERPLATE])
-
     fails = (
         let(count_symbols(line), by_symbols)
         | line.rlike(rf"(?:\p{{Lu}}{{2,}}[^\p{{L}}]+){{{rules.capitals}}}")
         | (repeats & line.rlike(rf"(?:^| )([^ ]+)(?: \1){{{rules.stutter - 1}}}(?: |$)"))
         | ((F.length(line) >= rules.unpunctuated) & ~line.rlike(r"[.,;:!?…。،؟]"))
-        | let(F.lower(line), furniture)
+        | reduce(lambda a, b: a | b, [line.contains(phrase) for phrase in BOILERPLATE])
     )
     return ~fails
 
