@@ -155,6 +155,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # At most `capacity` x SHARES counts: where each share's ranks begin within its length.
     first = {key: int(n) for key, n in zip(zip(sizes.length, sizes._share), sizes.groupby("length")["count"].cumsum() - sizes["count"])}
     plan = plan_places({int(k): int(n) for k, n in sizes.groupby("length")["count"].sum().items()}, capacity)
+    plan = plan.sort_values(["length", "rank"], ignore_index=True)
     keys = plan.length.to_numpy() << 44 | plan["rank"].to_numpy()
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
