@@ -2,7 +2,7 @@
 
 Components are found by contraction.  In each round every id points to the least of itself
 and its neighbours, pointers are followed on to where they point, and links are rewritten
-between the ids pointed to.  Ids that were merged leave the graph, so rounds grow with the
+between the ids pointed to.  Ids that nobody points to leave the graph, so rounds grow with the
 logarithm of the longest chain, and later rounds work on ever fewer links.  Grouped minimums
 combine map-side, so an id with very many links does not land on one task.  Each round's
 tables are written to the shared checkpoint folder: the plan stays short, and a lost
@@ -41,7 +41,10 @@ def component_rounds(links: DataFrame, limit: int | None = None) -> tuple[DataFr
         else:
             moved = points.select(F.col("id").alias("component"), F.col("to").alias("_to"))
             merged_before = labels.join(moved, "component", "left").select("id", F.coalesce("_to", "component").alias("component"))
-            labels = merged_before.unionByName(points.withColumnRenamed("to", "component")).checkpoint()
+            new = points.join(labels, "id", "left_anti").withColumnRenamed("to", "component")
+            labels = merged_before.unionByName(new).checkpoint()
+        # An id that others point to may itself point on; its own pointer then stays as a link.
+        edges = edges.unionByName(points.select(F.col("id").alias("a"), F.col("to").alias("b")))
         for end in ("a", "b"):
             pointed = points.select(F.col("id").alias(end), F.col("to").alias("_to"))
             edges = edges.join(pointed, end, "left").withColumn(end, F.coalesce("_to", end)).drop("_to")
