@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from ballotline.functions.fields import age_band, assignment_hash, normalised_gender
 
-# The numbered candidates are broadcast to every task only up to this many ids; a
-# larger table is joined with a shuffle instead.
-BROADCAST_CANDIDATES_MAX = 100_000
-
 DEFAULT_SEED = 42
 
 
@@ -52,8 +48,6 @@ def assign_candidate(
     if n == 0:
         raise NoCandidatesError("the candidates table holds no candidate")
     numbered = numbered_candidates(candidates)
-    if n <= BROADCAST_CANDIDATES_MAX:
-        numbered = F.broadcast(numbered)
     slotted = rows.withColumn("_slot", F.pmod(assignment_hash(key, seed), F.lit(n)))
     return slotted.join(numbered, slotted["_slot"] == numbered["slot"], "inner").drop("_slot", "slot")
 

@@ -22,6 +22,7 @@ from ballotline.sources.tables import (
     append_candidates,
     create_voting_tables,
     read_or_empty,
+    show_new_batches,
     write_vote_batches,
     write_voter_batches,
 )
@@ -44,13 +45,13 @@ def hourly_votes(rows: DataFrame, candidates: DataFrame, seed: int = DEFAULT_SEE
 
 
 def write_hourly_voters(rows: DataFrame, voters_path: str) -> None:
-    """First write of a load: the voters table (the load's run partition is replaced)."""
-    write_voter_batches(rows, voters_path, per_batch=False)
+    """First write of a load: the voters table (replaces the batches that it holds)."""
+    write_voter_batches(rows, voters_path)
 
 
 def write_hourly_votes(rows: DataFrame, candidates: DataFrame, votes_path: str, seed: int = DEFAULT_SEED, n: int | None = None) -> None:
-    """Second write of a load: the votes table (the load's run partition is replaced)."""
-    write_vote_batches(hourly_votes(rows, candidates, seed, n), votes_path, per_batch=False)
+    """Second write of a load: the votes table (replaces the batches that it holds)."""
+    write_vote_batches(hourly_votes(rows, candidates, seed, n), votes_path)
 
 
 def run_batch_ingest(
@@ -58,15 +59,17 @@ def run_batch_ingest(
     candidates: DataFrame,
     voters_path: str,
     votes_path: str,
-    run: str = "batch",
+    run: str,
     seed: int = DEFAULT_SEED,
+    database: str | None = None,
 ) -> None:
     """Ingest a table of records in hour batches into the voters and votes tables.
 
-    Fails before writing anything when there is no candidate.  The load is one `run`
-    partition of each table, replaced when the load is written again, so running the
-    job again, or again after a failure between the two writes, leaves every hour
-    batch's rows in each table once; other runs' partitions are left alone.
+    `run` names the load; each needs its own.  Every hour batch is a partition below it
+    in both tables, so a load written again, also after a failure between the two writes,
+    leaves each batch's rows there once, and other loads keep theirs.  Fails before writing
+    anything when there is no candidate.  `database` names the catalog tables over the
+    paths, if there are any; they then show the new batches.
     """
     n = candidate_count(candidates)
     if n == 0:
@@ -77,6 +80,8 @@ def run_batch_ingest(
         write_hourly_votes(rows, candidates, votes_path, seed, n)
     finally:
         rows.unpersist()
+    if database:
+        show_new_batches(messages.sparkSession, database)
 
 
 def voting_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +89,7 @@ def voting_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     work = new_work_dir(spark, "voting_batch_ingest")
     voters_path, votes_path = os.path.join(work, "voters"), os.path.join(work, "votes")
-    run_batch_ingest(t.voter_messages, t.candidate_roster, voters_path, votes_path)
+    run_batch_ingest(t.voter_messages, t.candidate_roster, voters_path, votes_path, run=os.path.basename(work))
     return spark.read.parquet(votes_path).select("voter_id", "candidate_id", "voting_time", BATCH_COLUMN)
 
 

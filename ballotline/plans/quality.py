@@ -41,11 +41,13 @@ def reasons_for_nobody(records: DataFrame) -> DataFrame:
         envelope_shape("value").alias("_shape"),
     )
     results = F.col("_shape.results")
+    # Written out, an empty array and the text "[]" look alike.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("text"), "$.results", "variant"))
     reason = (
         F.when(F.col("_null"), "null_value")
         .when(F.col("_shape").isNull() | F.col("_shape._corrupt_record").isNotNull(), "not_an_object")
         .when(results.isNull() | ~results.startswith("["), "no_results")
-        .when(results == "[]", "empty_results")
+        .when((results == "[]") & ~F.coalesce(kind == "STRING", F.lit(False)), "empty_results")
         .otherwise("no_results")
     )
     return shaped.select("partition", "offset", "timestamp", reason.alias("reason"), "text")

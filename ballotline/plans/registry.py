@@ -103,7 +103,7 @@ def replace_table(
     table_root: str,
     database: str = "voting",
     table: str = "current_voters",
-    files: int = 8,
+    files: int | None = None,
 ) -> str:
     """Write a new version of a table and switch the catalog table to it in one step.
 
@@ -174,8 +174,10 @@ def voter_address_history(spark: SparkSession, folder: str) -> DataFrame:
     return address_history(tables(spark, folder).voter_messages)
 
 
-def compact_tables(register: DataFrame, vote_log: DataFrame, voters_path: str, votes_path: str, files: int = 4) -> None:
-    """Rewrite voters and votes as `files` files each, rows sorted by key inside every file.
+def compact_tables(register: DataFrame, vote_log: DataFrame, voters_path: str, votes_path: str, files: int | None = None) -> None:
+    """Rewrite voters and votes as few files, rows sorted by key inside every file.
+
+    `files` fixes how many; without it adaptive execution sizes them by the data.
 
     The targets must be new paths; the stored tables are read, never overwritten.  The range split is on the key plus a row hash, so an id holding a large share of
     rows is spread over several files instead of making one huge file.
@@ -187,10 +189,10 @@ def compact_tables(register: DataFrame, vote_log: DataFrame, voters_path: str, v
     rewrite_salted(votes, votes_path, VOTES_KEY, files, salt)
 
 
-def rewrite_salted(df: DataFrame, path: str, key: list[str], files: int, salt: str) -> None:
+def rewrite_salted(df: DataFrame, path: str, key: list[str], files: int | None, salt: str) -> None:
     order = [F.col(k).asc_nulls_first() for k in key]
     (
-        df.repartitionByRange(files, *order, F.col(salt))
+        df.repartitionByRange(*([files] if files else []), *order, F.col(salt))
         .sortWithinPartitions(*order)
         .drop(salt)
         .write.mode("errorifexists")

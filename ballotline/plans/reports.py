@@ -338,13 +338,13 @@ def age_band_association(vote_log: DataFrame, register: DataFrame) -> DataFrame:
         F.sum("votes").over(Window.partitionBy("candidate_id")).alias("c"),
     )
     summary = with_totals.agg(
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("_s"),
+        F.sum(F.col("o") / F.col("r") * (F.col("o") / F.col("c"))).alias("_s"),
         F.sum("o").alias("n"),
         F.countDistinct("band").alias("r_n"),
         F.countDistinct("candidate_id").alias("c_n"),
     )
     stat = summary.select(
-        (F.col("n") * F.col("_s") - F.col("n")).alias("chi_square"),
+        F.greatest(F.col("n") * F.col("_s") - F.col("n"), F.lit(0.0)).alias("chi_square"),
         ((F.col("r_n") - 1) * (F.col("c_n") - 1)).cast("int").alias("dof"),
         "n",
         F.least("r_n", "c_n").alias("_k"),

@@ -158,7 +158,7 @@ def _ingested(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     t = tables(spark, folder)
     work = new_work_dir(spark, name)
     voters, votes = os.path.join(work, "voters"), os.path.join(work, "votes")
-    run_batch_ingest(t.voter_messages, t.candidate_roster, voters, votes)
+    run_batch_ingest(t.voter_messages, t.candidate_roster, voters, votes, run=os.path.basename(work))
     return voters, votes
 
 
@@ -185,6 +185,6 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """The topic read as a stream from its earliest record, landed unchanged, read back."""
     work = new_work_dir(spark, "stream_source")
     path = os.path.join(work, "records")
-    source = file_stream(spark, folder, glob="voter_messages.parquet")
+    source = file_stream(spark, folder, table="voter_messages")
     start_append(source, path, os.path.join(work, "checkpoint")).awaitTermination()
     return spark.read.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())

@@ -7,6 +7,8 @@ source's columns stands in for it; both give the same frame, so one transform se
 from __future__ import annotations
 
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotline.schemas import MESSAGE_SCHEMA
@@ -30,7 +32,6 @@ def kafka_options(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if max_offsets_per_trigger is not None:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -49,24 +50,30 @@ def kafka_publish_options(servers: str, topic: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "topic": topic}
 
 
+def table_pattern(folder: str, table: str) -> str:
+    """A path that streams read both for a single file and for a folder of part files.
+
+    Streams refuse the plain path of a single file but accept a pattern that only it matches.
+    """
+    return os.path.join(folder, f"{table}.parque[t]")
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """A folder of Parquet record files read as a stream with the declared record schema.
 
     Files already processed are remembered in the checkpoint and skipped after a
-    restart; new files are picked up as they land.  `min_partitions`, like the Kafka
-    source's option of that name, spreads each batch over at least that many tasks
-    before parsing, for folders of few, large, unsplittable files.
+    restart; new files are picked up as they land.  With `table`, streams that table of
+    the folder, whether it is stored as one file or as a folder of part files.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(min_partitions) if min_partitions else stream
+    return reader.parquet(table_pattern(folder, table) if table else folder)
 

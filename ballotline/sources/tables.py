@@ -69,19 +69,16 @@ def key_ordered(df: DataFrame, key: list[str], files: int | None = None) -> Data
     return df.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in key])
 
 
-def write_batches(df: DataFrame, path: str, key: list[str], per_batch: bool = True) -> None:
+def write_batches(df: DataFrame, path: str, key: list[str], one_batch: bool = False) -> None:
     """Replace the partitions present in `df` with its rows.
 
-    With `per_batch` each (run, batch_id) is a partition: a replayed micro-batch
-    rewrites only itself.  Without it the whole run is one partition and `batch_id`
-    is a column, for loads that are rewritten as a whole; files are then sorted by
-    batch and key, so row-group statistics still skip by batch.  A rebalance on the
-    partition columns lets adaptive execution pack small batches into one task each
-    (one file per batch) and split a large one over several tasks.
+    Each (run, batch_id) is a partition, so a batch that is written again replaces only
+    itself.  Rows are rebalanced on the batches, which gives small batches one file each;
+    a write of `one_batch` alone is rebalanced on the key instead.
     """
-    parts = [RUN_COLUMN, BATCH_COLUMN] if per_batch else [RUN_COLUMN]
+    parts = [RUN_COLUMN, BATCH_COLUMN]
     (
-        df.hint("rebalance", *parts)
+        df.hint("rebalance", *(key if one_batch else parts))
         .sortWithinPartitions(RUN_COLUMN, BATCH_COLUMN, *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -90,14 +87,14 @@ def write_batches(df: DataFrame, path: str, key: list[str], per_batch: bool = Tr
     )
 
 
-def write_voter_batches(voters: DataFrame, path: str, per_batch: bool = True) -> None:
+def write_voter_batches(voters: DataFrame, path: str, one_batch: bool = False) -> None:
     """Voters table rows (14 columns) with their run and batch id."""
-    write_batches(voters.select(*VOTER_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTERS_KEY, per_batch)
+    write_batches(voters.select(*VOTER_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTERS_KEY, one_batch)
 
 
-def write_vote_batches(votes: DataFrame, path: str, per_batch: bool = True) -> None:
+def write_vote_batches(votes: DataFrame, path: str, one_batch: bool = False) -> None:
     """Votes table rows (voter_id, candidate_id, voting_time) with their run and batch id."""
-    write_batches(votes.select(*VOTE_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTES_KEY, per_batch)
+    write_batches(votes.select(*VOTE_COLUMNS, RUN_COLUMN, BATCH_COLUMN), path, VOTES_KEY, one_batch)
 
 
 def append_rows(df: DataFrame, path: str, key: list[str], files: int | None = None) -> None:
@@ -109,8 +106,13 @@ def append_candidates(candidates: DataFrame, path: str) -> None:
     append_rows(candidates.select(*CANDIDATES_SCHEMA.fieldNames()), path, CANDIDATES_KEY)
 
 
-def rewrite_table(df: DataFrame, path: str, key: list[str], files: int) -> None:
-    """Write a table as `files` files sorted by key, to a path that must not exist yet."""
+def rewrite_table(df: DataFrame, path: str, key: list[str], files: int | None = None) -> None:
+    """Write a table as key ranges sorted by key, to a path that must not exist yet.
+
+    Without `files`, adaptive execution sizes the ranges by the data.
+    """
+    if files is None:
+        df = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in key])
     key_ordered(df, key, files).write.mode("errorifexists").parquet(path)
 
 
@@ -161,6 +163,12 @@ def create_voting_tables(spark: SparkSession, database: str, warehouse: str) ->
     return locations
 
 
+def show_new_batches(spark: SparkSession, database: str) -> None:
+    """Let the catalog's voters and votes tables see batches written since."""
+    for table in ("voters", "votes"):
+        spark.sql(f"MSCK REPAIR TABLE {database}.{table} SYNC PARTITIONS")
+
+
 def jdbc_append(
     df: DataFrame,
     url: str,

@@ -49,7 +49,7 @@ def raw_message_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record of the topic, decoded, in a day-partitioned archive; read back."""
     work = new_work_dir(spark, "raw_message_archive")
     path = os.path.join(work, "archive")
-    start_archive(file_stream(spark, folder, glob="voter_messages.parquet"), path, os.path.join(work, "checkpoint")).awaitTermination()
+    start_archive(file_stream(spark, folder, table="voter_messages"), path, os.path.join(work, "checkpoint")).awaitTermination()
     return spark.read.parquet(path).select("partition", "offset", "timestamp", "day", "text")
 
 

@@ -148,7 +148,7 @@ def test_no_candidates_fails_before_writing(spark):
     t = tables(spark, data_dir("sf0.001"))
     work = new_work_dir(spark, "test-nocand")
     with pytest.raises(NoCandidatesError):
-        run_batch_ingest(t.voter_messages, roster_frame(spark, []), os.path.join(work, "voters"), os.path.join(work, "votes"))
+        run_batch_ingest(t.voter_messages, roster_frame(spark, []), os.path.join(work, "voters"), os.path.join(work, "votes"), run="first")
     assert not os.path.exists(os.path.join(work, "voters"))
 
 
@@ -156,8 +156,8 @@ def test_batch_ingest_votes_match_sql(spark):
     folder = data_dir("sf0.01")
     t = tables(spark, folder)
     work = new_work_dir(spark, "test-ingest")
-    run_batch_ingest(t.voter_messages, t.candidate_roster, os.path.join(work, "voters"), os.path.join(work, "votes"))
-    votes = spark.read.parquet(os.path.join(work, "votes"))
+    run_batch_ingest(t.voter_messages, t.candidate_roster, os.path.join(work, "voters"), os.path.join(work, "votes"), run="first")
+    votes = spark.read.parquet(os.path.join(work, "votes"), run="first")
     voters = spark.read.parquet(os.path.join(work, "voters"))
     assert votes.count() == voters.count()
     per_batch = votes.groupBy("batch_id").agg(F.countDistinct("candidate_id").alias("c"), F.countDistinct("voting_time").alias("t"))
@@ -172,8 +172,8 @@ def test_batch_ingest_votes_match_sql(spark):
         assert r.voting_time.timestamp() == (r.batch_id + 1) * 3600
     # Rerunning the load rewrites each batch: every table keeps its rows once.
     before = sorted(votes.collect())
-    run_batch_ingest(t.voter_messages, t.candidate_roster, os.path.join(work, "voters"), os.path.join(work, "votes"))
-    assert sorted(spark.read.parquet(os.path.join(work, "votes")).collect()) == before
+    run_batch_ingest(t.voter_messages, t.candidate_roster, os.path.join(work, "voters"), os.path.join(work, "votes"), run="first")
+    assert sorted(spark.read.parquet(os.path.join(work, "votes"), run="first").collect()) == before
 
 
 def test_assignment_plan_broadcasts_candidates(spark):
