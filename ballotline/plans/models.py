@@ -32,7 +32,7 @@ SPLIT_SEED = 11
 NAME_FEATURES = 1 << 18
 CLUSTERS = 8
 CLUSTER_SEED = 3
-FORECAST_DAYS = 7
+DAY_WEIGHT = 0.8  # of a day in the forecast, against the day after it
 
 
 def _bucket(seed: int, *cols: str) -> Column:
@@ -170,25 +170,28 @@ def region_clusters(messages: DataFrame, k: int = CLUSTERS, seed: int = CLUSTER_
     )
 
 
-def hourly_forecast(vote_log: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Votes for each hour of the day after the history, from the same hour of the last `days` days.
+def hourly_forecast(vote_log: DataFrame, day_weight: float = DAY_WEIGHT) -> DataFrame:
+    """Votes for each of the 24 hours after the history, from the same hour of all its days.
 
-    Columns: hour, forecast_votes (mean), low and high (mean -/+ 2 sd, low at least
-    0), days_used.  Hours of the history without votes count as 0.
+    A day counts `day_weight` times as much as the one after it.  Columns: hour,
+    forecast_votes (mean), low and high (mean -/+ 2 sd, low at least 0), days_used.  The
+    history runs from its first vote to its last; hours in between without votes count as
+    0.  Hours of the day that a shorter history lacks are left out.
     """
     per_hour = distinct_votes(vote_log).groupBy(utc_hour(F.col("voting_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("votes")
     )
-    last = per_hour.agg(F.max("hour").alias("_last"))
-    span = last.select(
-        F.explode(
-            F.sequence(F.col("_last") - F.expr(f"INTERVAL {days * 24 - 1} HOURS"), F.col("_last"), F.expr("INTERVAL 1 HOUR"))
-        ).alias("hour")
+    ends = per_hour.agg(F.min("hour").alias("_first"), F.max("hour").alias("_end"))
+    span = ends.select("_end", F.explode(F.sequence("_first", "_end", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    days_ago = F.floor((F.unix_timestamp("_end") - F.unix_timestamp("hour")) / 86400)
+    history = span.join(per_hour, "hour", "left").select(
+        "hour", F.coalesce("votes", F.lit(0)).alias("votes"), F.pow(F.lit(day_weight), days_ago).alias("_weight")
     )
-    history = span.join(per_hour, "hour", "left").select("hour", F.coalesce("votes", F.lit(0)).alias("votes"))
+    mean = F.sum(F.col("_weight") * F.col("votes")) / F.sum("_weight")
+    mean_square = F.sum(F.col("_weight") * F.col("votes") * F.col("votes")) / F.sum("_weight")
     profile = history.groupBy(F.hour("hour").alias("hod")).agg(
-        F.avg("votes").alias("forecast_votes"),
-        F.stddev_pop("votes").alias("_sd"),
+        mean.alias("forecast_votes"),
+        F.sqrt(F.greatest(F.lit(0.0), mean_square - mean * mean)).alias("_sd"),
         F.max("hour").alias("_last"),
         F.count(F.lit(1)).alias("days_used"),
     )
@@ -201,7 +204,7 @@ def hourly_forecast(vote_log: DataFrame, days: int = FORECAST_DAYS) -> DataFrame
     )
 
 
-def forecast_backtest(vote_log: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+def forecast_backtest(vote_log: DataFrame, day_weight: float = DAY_WEIGHT) -> DataFrame:
     """Forecast the last whole day of the history from the days before it and score it.
 
     One row: mae (mean absolute error over the day's 24 hours), naive_mae (the error of
@@ -213,7 +216,7 @@ def forecast_backtest(vote_log: DataFrame, days: int = FORECAST_DAYS) -> DataFra
     last_day = per_hour.agg(F.date_trunc("day", F.max("hour")).alias("_d")).select(F.col("_d") - F.expr("INTERVAL 1 DAY"))
     cut = last_day.first()[0]
     history = vote_log.where(F.col("voting_time") < F.lit(cut))
-    forecast = hourly_forecast(history, days).select("hour", "forecast_votes")
+    forecast = hourly_forecast(history, day_weight).select("hour", "forecast_votes")
     actual = per_hour.where((F.col("hour") >= F.lit(cut)) & (F.col("hour") < F.lit(cut) + F.expr("INTERVAL 1 DAY")))
     previous = per_hour.select((F.col("hour") + F.expr("INTERVAL 1 DAY")).alias("hour"), F.col("votes").alias("_prev"))
     scored = forecast.join(actual, "hour", "left").join(previous, "hour", "left").select(

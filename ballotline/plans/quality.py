@@ -26,6 +26,20 @@ from ballotline.session import new_work_dir, tables
 OFFSET_BLOCK = 1 << 16
 
 
+def reason_for_nobody(value: Column, text: Column, shape: Column) -> Column:
+    """Why a record yields no person, from its value, the value's text and the text's shape."""
+    results = shape["results"]
+    # Written out, an empty array and the text "[]" look alike.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.results", "variant"))
+    return (
+        F.when(value.isNull(), "null_value")
+        .when(shape.isNull() | shape["_corrupt_record"].isNotNull(), "not_an_object")
+        .when(results.isNull() | ~results.startswith("["), "no_results")
+        .when((results == "[]") & ~F.coalesce(kind == "STRING", F.lit(False)), "empty_results")
+        .otherwise("no_results")
+    )
+
+
 def reasons_for_nobody(records: DataFrame) -> DataFrame:
     """Why each of these records yields no person: partition, offset, timestamp, reason, text.
 
@@ -33,31 +47,20 @@ def reasons_for_nobody(records: DataFrame) -> DataFrame:
     parse runs on them alone.
     """
     shaped = records.select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("value").isNull().alias("_null"),
-        decode_payload("value").alias("text"),
-        envelope_shape("value").alias("_shape"),
-    )
-    results = F.col("_shape.results")
-    # Written out, an empty array and the text "[]" look alike.
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("text"), "$.results", "variant"))
-    reason = (
-        F.when(F.col("_null"), "null_value")
-        .when(F.col("_shape").isNull() | F.col("_shape._corrupt_record").isNotNull(), "not_an_object")
-        .when(results.isNull() | ~results.startswith("["), "no_results")
-        .when((results == "[]") & ~F.coalesce(kind == "STRING", F.lit(False)), "empty_results")
-        .otherwise("no_results")
+        "partition", "offset", "timestamp", "value", decode_payload("value").alias("text"), envelope_shape("value").alias("_shape")
     )
+    reason = reason_for_nobody(F.col("value"), F.col("text"), F.col("_shape"))
     return shaped.select("partition", "offset", "timestamp", reason.alias("reason"), "text")
 
 
+def yields_nobody() -> Column:
+    """Whether a record yields no person; one expression, so the people parse is evaluated once per record."""
+    return F.coalesce(F.size(people_array("value", ENVELOPE_USED)), F.lit(0)) <= 0
+
+
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Every record that yields no person, with why: partition, offset, timestamp, reason, text."""
-    # One expression, so the people parse is evaluated once per record.
-    nobody = messages.where(F.coalesce(F.size(people_array("value", ENVELOPE_USED)), F.lit(0)) <= 0)
-    return reasons_for_nobody(nobody)
+    return reasons_for_nobody(messages.where(yields_nobody()))
 
 
 QUARANTINE_REASONS = ["null_value", "not_an_object", "no_results", "empty_results"]
@@ -65,10 +68,10 @@ QUARANTINE_REASONS = ["null_value", "not_an_object", "no_results", "empty_result
 
 def hourly_quarantine_rate(messages: DataFrame) -> DataFrame:
     """Per record hour: records, records yielding nobody, their share, and counts per reason."""
-    reasons = quarantine_reasons(messages).select("partition", "offset", "reason")
-    keyed = messages.select("partition", "offset", utc_hour(F.col("timestamp")).alias("hour"))
-    joined = keyed.join(reasons, ["partition", "offset"], "left")
-    per = joined.groupBy("hour").agg(
+    # Inside the lambda the shape is parsed once, and only for records that yield nobody.
+    reason = F.transform(F.array(envelope_shape("value")), lambda shape: reason_for_nobody(F.col("value"), decode_payload("value"), shape))[0]
+    classified = messages.select(utc_hour(F.col("timestamp")).alias("hour"), F.when(yields_nobody(), reason).alias("reason"))
+    per = classified.groupBy("hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("reason").alias("quarantined"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in QUARANTINE_REASONS],
@@ -325,16 +328,16 @@ def registration_bands(messages: DataFrame) -> DataFrame:
 def daily_voter_growth(messages: DataFrame) -> DataFrame:
     """Per day: voter rows, first-time, returning and cumulative distinct voters."""
     voters = eligible_voters(flatten_voters(explode_people(messages, ENVELOPE_USED, keep=["timestamp"])))
-    voters = voters.where(F.col("id").isNotNull()).select("id", utc_day(F.col("timestamp")).alias("day"))
-    rows = voters.groupBy("day").agg(F.count(F.lit(1)).alias("voter_rows"))
-    seen = voters.distinct()
-    first = seen.groupBy("id").agg(F.min("day").alias("_first"))
-    per_day = seen.join(first, "id").groupBy("day").agg(
+    voters = voters.where(F.col("id").isNotNull())
+    # One row per id and day, so the window holds at most an id's days.
+    seen = voters.groupBy("id", utc_day(F.col("timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    seen = seen.withColumn("_first", F.min("day").over(Window.partitionBy("id")))
+    per_day = seen.groupBy("day").agg(
+        F.sum("rows").alias("voter_rows"),
         F.count(F.when(F.col("day") == F.col("_first"), 1)).alias("new_voters"),
         F.count(F.when(F.col("day") > F.col("_first"), 1)).alias("returning_voters"),
     )
-    out = rows.join(per_day, "day", "left")
-    return out.select(
+    return per_day.select(
         "day",
         "voter_rows",
         "new_voters",

@@ -1,7 +1,7 @@
-"""Reference SQL of the reports, one file per query, for DuckDB over the same tables.
+"""Reference SQL of the reports, for DuckDB over the same tables.
 
 Each file states what its query returns in plain SQL; the tests run it next to the
-Spark plan and compare the two results.
+Spark plan and compare the two results.  Queries that return the same rows share a file.
 """
 
 from __future__ import annotations
@@ -10,10 +10,28 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
+# Query: the one whose file it shares.
+SHARED = {
+    "batch_fan_out": "message_quarantine",
+    "candidates_sink": "candidate_seeding",
+    "checkpoint_resume": "eligible_voters",
+    "create_tables": "candidate_seeding",
+    "derive_votes": "voting_batch_ingest",
+    "idempotent_batch_replay": "voting_batch_ingest",
+    "key_ordered_write": "eligible_voters",
+    "publish_messages": "publish_poll_responses",
+    "stream_file_source_ingest": "eligible_voters",
+    "stream_message_quarantine": "message_quarantine",
+    "stream_poll_to_topic": "publish_poll_responses",
+    "voters_sink": "eligible_voters",
+    "voting_bootstrap": "candidate_seeding",
+    "voting_stream_restart": "eligible_voters",
+}
+
 
 def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    return sorted({p.stem for p in HERE.glob("*.sql")} | set(SHARED))
 
 
 def load(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    return (HERE / f"{SHARED.get(name, name)}.sql").read_text()

@@ -7,10 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ballotline.plans import reports
+from ballotline.plans import models, quality, reports
 from ballotline.plans.ingest import run_batch_ingest
 from ballotline.plans.quality import quarantine_reasons
-from ballotline.schemas import MESSAGE_SCHEMA
+from ballotline.schemas import MESSAGE_SCHEMA, VOTES_SCHEMA
 from ballotline.session import tables
 from ballotline.sources.messages import kafka_options
 from ballotline.sources.tables import create_voting_tables
@@ -63,5 +63,31 @@ def test_association_of_very_many_votes(spark, monkeypatch):
     assert row.chi_square == 0 and row.cramers_v == 0
 
 
+def test_a_new_checkpoint_starts_the_update_log_afresh(spark):
+    votes = monitors.table_stream(spark, data_dir("sf0.001"), "vote_log", VOTES_SCHEMA)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = os.path.join(work, "log")
+    some = votes.where(F.pmod(F.hash("voter_id"), F.lit(2)) == 0)
+    for name, stream in (("all", votes), ("some", some)):
+        monitors.start_update_log(monitors.per_candidate_totals(stream), log, os.path.join(work, name)).awaitTermination()
+    total = monitors.latest_rows(spark, log, ["candidate_id"]).agg(F.sum("votes")).first()[0]
+    table = tables(spark, data_dir("sf0.001")).vote_log
+    assert total == table.where(F.pmod(F.hash("voter_id"), F.lit(2)) == 0).count() < table.count()
+
+
+def test_steady_votes_forecast_the_same(spark):
+    # Made-up votes: 50 an hour over two days.
+    start = dt.datetime(2026, 3, 2)
+    rows = [(f"v{hour}-{i}", "c", start + dt.timedelta(hours=hour)) for hour in range(48) for i in range(50)]
+    got = models.hourly_forecast(spark.createDataFrame(rows, VOTES_SCHEMA)).collect()
+    assert len(got) == 24 and all(r.forecast_votes == pytest.approx(50) and r.high == pytest.approx(50, abs=1e-3) for r in got)
+
+
+@pytest.mark.parametrize("report", [quality.hourly_quarantine_rate, quality.daily_voter_growth])
+def test_reports_read_the_topic_once(spark, report):
+    plan = report(tables(spark, data_dir("sf0.001")).voter_messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_lost_offsets_stop_the_stream():
     assert "failOnDataLoss" not in kafka_options("broker:9092", "topic")
