@@ -7,12 +7,12 @@ Two models are learned from the training documents:
   longest context seen; if that context never had it, an escape leads to the next shorter
   one, in which the bytes already ruled out do not count.
 
-Counts cover the whole corpus.  What every task needs of them is bounded without dropping a
-case.  The trie keeps the contexts and bytes that make up at least one in NODES of all
-places, so at most NODES of each length; what it does not keep counts as escapes.  Words
-that make up at least one in COMMON_WORDS of the corpus are looked up in a table in each
-task; all others are joined with their counts, and no such word is frequent enough to
-overload a task.
+Counts cover the whole corpus and grow with it; nothing is left out of them.  The trie is
+spread over tasks by the last two bytes of context, and gives every byte and context of the
+corpus its probability once.  What every task needs to score texts is bounded: the most
+frequent words and bytes with their contexts are looked up in a table in each task; all
+others are joined with their counts or probabilities, and none of these is frequent enough
+to overload a task.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline.llm.toxicity import held_out
@@ -32,8 +32,9 @@ from ballotline.llm.units import id_and_text, read_table
 from ballotline.session import checkpoint_root
 
 ORDER = 4  # bytes of context, at most 6
-NODES = 1 << 18
 COMMON_WORDS = 1 << 18
+COMMON_GRAMS = 1 << 21
+TRIE_GRAMS = 1 << 18  # grams that one task builds its part of the trie from, on average at most
 EDGE = 0xFF  # no UTF-8 text has this byte: it stands before and after every text
 BLOCK = 4 << 20  # bytes worked on at once
 
@@ -62,16 +63,25 @@ def blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield block
 
 
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """gram, n: every byte with its `order` bytes of context in the texts of `docs`."""
+def count_grams(docs: DataFrame, order: int, learned: Column | None = None) -> DataFrame:
+    """gram, places, n: every byte with its `order` bytes of context in the texts of `docs`.
+
+    `places` counts it in all texts, `n` in those that `learned` holds for, by default all.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block in blocks([text.encode().lower() for text in batch.text]):
-                found, n = np.unique(grams(block, order)[0], return_counts=True)
-                yield pd.DataFrame({"gram": found, "n": n})
+            texts, at = [text.encode().lower() for text in batch.text], 0
+            for block in blocks(texts):
+                keys, own = grams(block, order)
+                codes, found = pd.factorize(keys)
+                n = np.bincount(codes, batch.learned.to_numpy("float64")[at:at + len(block)][own])
+                yield pd.DataFrame({"gram": found, "places": np.bincount(codes), "n": n.astype("int64")})
+                at += len(block)
 
-    return docs.select("text").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    texts = docs.select("text", (F.lit(True) if learned is None else learned).alias("learned"))
+    counts = texts.mapInPandas(run, "gram long, places long, n long")
+    return counts.groupBy("gram").agg(F.sum("places").alias("places"), F.sum("n").alias("n"))
 
 
 @dataclass
@@ -79,39 +89,37 @@ class Level:
     """The trie's nodes for one length of context, as sorted arrays."""
 
     grams: np.ndarray
-    log_counts: np.ndarray
+    counts: np.ndarray
     contexts: np.ndarray
-    log_totals: np.ndarray  # what a context's bytes and escapes count
-    log_escapes: np.ndarray
-    log_totals_below: np.ndarray  # the same of the next shorter context, without this one's bytes
+    totals: np.ndarray  # what a context's bytes and escapes count
+    escapes: np.ndarray
+    totals_below: np.ndarray  # the totals of the next shorter context, without this one's bytes
+
+
+def add_levels(levels: list[Level], found: np.ndarray, n: np.ndarray, order: int) -> list[Level]:
+    """`levels` and those for longer contexts of up to `order` bytes, from the counts of grams that long."""
+    levels = list(levels)
+    for length in range(len(levels), order + 1):
+        own, inverse = np.unique(found & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        counts = np.bincount(inverse, n, minlength=len(own))
+        contexts, inverse = np.unique(own >> 8, return_inverse=True)
+        escapes = np.bincount(inverse, minlength=len(contexts))
+        totals = np.bincount(inverse, counts, minlength=len(contexts)) + escapes
+        if length:
+            below, shorter = levels[-1], (1 << 8 * length) - 1
+            ruled_out = np.bincount(inverse, below.counts[np.searchsorted(below.grams, own & shorter)], minlength=len(contexts))
+            beneath = below.totals[np.searchsorted(below.contexts, contexts & (shorter >> 8))] - ruled_out
+        else:
+            beneath = np.maximum(257.0 - escapes, 1.0)  # all bytes and the edge, alike
+        levels.append(Level(own, counts, contexts, totals, escapes, beneath))
+    return levels
 
 
 def build_trie(counts: DataFrame, order: int) -> list[Level]:
-    """The trie for contexts of 0 to `order` bytes from the counts that `count_grams` gives."""
-    places = counts.agg(F.sum("n")).first()[0] or 0
-    levels: list[Level] = []
-    below: dict[str, np.ndarray] = {}
-    for length in range(order + 1):
-        cut = (1 << 8 * (length + 1)) - 1
-        of_length = counts.groupBy(F.col("gram").bitwiseAND(F.lit(cut)).alias("gram")).agg(F.sum("n").alias("n"))
-        kept = of_length.where(F.col("n") * NODES >= places).toPandas().sort_values("gram")  # at most NODES
-        totals = counts.groupBy(F.shiftright(F.col("gram").bitwiseAND(F.lit(cut)), 8).alias("context")).agg(F.sum("n").alias("n"))
-        total = totals.where(F.col("n") * NODES >= places).toPandas().sort_values("context")  # at most NODES
-        found, n = kept.gram.to_numpy("int64"), kept.n.to_numpy("float64")
-        contexts, inverse = np.unique(found >> 8, return_inverse=True)
-        distinct, mass = np.bincount(inverse, minlength=len(contexts)), np.bincount(inverse, n, minlength=len(contexts))
-        whole = total.n.to_numpy("float64")[np.searchsorted(total.context.to_numpy("int64"), contexts)] if len(contexts) else np.zeros(0)
-        sums = whole + distinct
-        ruled_out = np.zeros(len(contexts))
-        if length and len(found):
-            shorter = (1 << 8 * length) - 1
-            ruled_out = np.bincount(inverse, below["n"][np.searchsorted(below["grams"], found & shorter)], minlength=len(contexts))
-            beneath = below["sums"][np.searchsorted(below["contexts"], contexts & (shorter >> 8))] - ruled_out
-        else:
-            beneath = np.maximum(257.0 - distinct, 1.0)  # all bytes and the edge, alike
-        levels.append(Level(found, np.log10(n), contexts, np.log10(sums), np.log10(sums - mass), np.log10(beneath)))
-        below = {"grams": found, "n": n, "contexts": contexts, "sums": sums}
-    return levels
+    """The trie for contexts of 0 to `order` bytes, from what `count_grams` gives for as many bytes or more."""
+    gram = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+    nodes = counts.where("n > 0").groupBy(gram.alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    return add_levels([], nodes.gram.to_numpy("int64"), nodes.n.to_numpy("float64"), order)
 
 
 def positions(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,15 +141,60 @@ def log_probabilities(levels: list[Level], keys: np.ndarray) -> np.ndarray:
         context, known = positions(level.contexts, own >> 8)
         place, seen = positions(level.grams, own)
         if len(level.contexts):
-            whole = np.where(np.isnan(total), level.log_totals[context], total)
-            step = np.where(seen, level.log_counts[place] if len(level.grams) else 0.0, level.log_escapes[context]) - whole
+            whole = np.where(np.isnan(total), level.totals[context], total)
+            step = np.log10(np.where(seen, level.counts[place], level.escapes[context]) / whole)
             result[open_at] += np.where(known, step, 0.0)
-            total = np.where(known, level.log_totals_below[context], np.nan)
+            total = np.where(known, level.totals_below[context], np.nan)
         open_at, total = open_at[~seen], total[~seen]
-    result[open_at] -= np.where(np.isnan(total), math.log10(257), total)
+    result[open_at] -= np.log10(np.where(np.isnan(total), 257, total))
     return result[inverse]
 
 
+def score_grams(counts: DataFrame, order: int) -> DataFrame:
+    """gram, places, log_p: log10 of the last byte's probability after its context, for each gram of `counts`.
+
+    Longer contexts that end in the same two bytes are worked on together; shorter ones have
+    at most 65,536 grams, which every task gets.
+    """
+    short = build_trie(counts, min(order, 1))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            part = pd.concat(parts, ignore_index=True)
+            learned = part[part.n > 0]
+            levels = add_levels(short, learned.gram.to_numpy(), learned.n.to_numpy("float64"), order)
+            yield part[["gram", "places"]].assign(log_p=log_probabilities(levels, part.gram.to_numpy()))
+
+    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, counts.count() // TRIE_GRAMS + 1)
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    return counts.repartition(tasks, ending).mapInPandas(run, "gram long, places long, log_p double")
+
+
+def common_from(scored: DataFrame) -> int:
+    """How many places a gram needs so that at most COMMON_GRAMS have as many."""
+    kept = 0
+    for bits, n in scored.groupBy(F.length(F.bin("places")).alias("bits")).count().orderBy(F.desc("bits")).collect():
+        kept += n
+        if kept > COMMON_GRAMS:
+            return 1 << bits
+    return 1
+
+
+def look_up(texts: list[bytes], order: int, common: np.ndarray, log_p: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+    """For each text what its common grams add up to, its other grams, and how often it has these."""
+    for block in blocks(texts):
+        keys, own = grams(block, order)
+        codes, found = pd.factorize(keys)
+        at, known = positions(common, found)
+        logs = np.where(known, log_p[at], 0.0) if len(common) else np.zeros(len(found))
+        sums = np.bincount(own, logs[codes], minlength=len(block))
+        other = ~known[codes]
+        pairs, times = np.unique(own[other] * len(found) + codes[other], return_counts=True)
+        ends = np.searchsorted(pairs, np.arange(1, len(block)) * len(found))
+        yield from zip(sums.tolist(), np.split(found[pairs % len(found)], ends), np.split(times, ends))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """word, n (in all texts), c (in training texts)."""
 
@@ -175,11 +228,14 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
     floor = math.log10(train_tokens + 0.5 * (distinct + 1))
     is_common = F.col("n") * COMMON_WORDS >= (sums.n or 0)
     common = {word.encode(): c for word, c in words.where(is_common).select("word", "c").toPandas().itertuples(index=False)}
-    model = spark.sparkContext.broadcast((common, build_trie(count_grams(docs.where(~F.col("held_out")), order).checkpoint(), order)))
+    gram_scores = score_grams(count_grams(docs, order, ~F.col("held_out")).checkpoint(), order).checkpoint()
+    is_common_gram = F.col("places") >= common_from(gram_scores)
+    looked_up = gram_scores.where(is_common_gram).select("gram", "log_p").toArrow().sort_by("gram")
+    model = spark.sparkContext.broadcast((common, looked_up["gram"].to_numpy(), looked_up["log_p"].to_numpy()))
     end_log = math.log10(ends + 0.5)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, levels = model.value
+        common, common_grams, log_p = model.value
         logs = {word: math.log10(c + 0.5) for word, c in common.items()}
         for batch in batches:
             texts = [text.encode().lower() for text in batch.text]
@@ -191,22 +247,28 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 known = sum([1 for token in tokens if common.get(token)])
                 rows.append((len(tokens) + 1, known + (ends > 0), total + end_log, [word.decode() for word in rare], list(rare.values())))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "rare", "times"])
-            scores = []
-            for block in blocks(texts):
-                keys, own = grams(block, order)
-                scores += np.bincount(own, log_probabilities(levels, keys), minlength=len(block)).tolist()
-            yield out.assign(doc_id=batch.doc_id.to_numpy(), held_out=batch.held_out.to_numpy(), score=scores)
+            out["score"], out["grams"], out["gram_times"] = zip(*look_up(texts, order, common_grams, log_p)) if texts else ((), (), ())
+            yield out.assign(doc_id=batch.doc_id.to_numpy(), held_out=batch.held_out.to_numpy())
 
-    columns = "n_tokens long, n_known long, logs double, rare array<string>, times array<long>, doc_id long, held_out boolean, score double"
+    columns = (
+        "n_tokens long, n_known long, logs double, rare array<string>, times array<long>, "
+        "grams array<long>, gram_times array<long>, doc_id long, held_out boolean, score double"
+    )
     scored = docs.select("doc_id", "text", "held_out").mapInPandas(run, columns).checkpoint().withColumn("_row", F.monotonically_increasing_id())
     rare = scored.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("_one")).select("_row", F.col("_one.rare").alias("word"), "_one.times")
-    found = rare.join(words.where(~is_common).select("word", "c"), "word").groupBy("_row").agg(
-        F.sum(F.col("times") * F.log10(F.col("c") + 0.5)).alias("_logs"), F.sum(F.when(F.col("c") > 0, F.col("times"))).alias("_known")
+    in_words = rare.join(words.where(~is_common).select("word", "c"), "word").select(
+        "_row", (F.col("times") * F.log10(F.col("c") + 0.5)).alias("logs"), F.when(F.col("c") > 0, F.col("times")).alias("known")
+    )
+    other = scored.select("_row", F.explode(F.arrays_zip("grams", "gram_times")).alias("_one")).select("_row", F.col("_one.grams").alias("gram"), "_one.gram_times")
+    in_grams = other.join(gram_scores.where(~is_common_gram), "gram").select("_row", (F.col("gram_times") * F.col("log_p")).alias("score"))
+    found = in_words.unionByName(in_grams, allowMissingColumns=True).groupBy("_row").agg(
+        F.sum("logs").alias("_logs"), F.sum("known").alias("_known"), F.sum("score").alias("_score")
     )
     return scored.join(found, "_row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"), "score",
+        (F.col("logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"),
+        (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
     )
 
 
