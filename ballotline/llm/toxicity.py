@@ -24,6 +24,8 @@ from ballotline.llm.units import Memo, id_and_text, read_table
 
 LABELLED_ROWS = 20_000  # labelled documents that the lexicon is learned from, at most
 STEMS = range(3, 13)  # lengths of word stems
+PLACES = 5  # different words that a stem must follow in toxic documents
+CHANCE = 1e-4  # how likely a stem's share of toxic documents may be by chance
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[.!?;:\n]+")
 
@@ -77,8 +79,10 @@ class Lexicon:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Lexicon:
     """Word stems that mark toxic documents, from at most `rows` labelled ones.
 
-    A stem is taken if clean documents hardly have it and toxic ones have it after many
-    different words; so the ordinary words of one text that was copied often are no insults.
+    A stem is taken if clean documents hardly have it, toxic ones have it after PLACES
+    different words, and so many of its documents are toxic hardly by chance.  So the ordinary
+    words of one text that was copied often are no insults, and a rare insult is learned
+    however many other toxic documents there are.
     Of stems that begin alike, the one with most such places is taken, the longest if equal.
     """
     sample = labels.where("toxic is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -109,14 +113,21 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     )
     counted = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = counted.get(1, 0), counted.get(0, 0)
-    useful = found.where((F.col("places") >= max(5, n_toxic // 50)) & (F.size("toxic") > 19 * F.col("clean")))
-    table = useful.orderBy(F.desc("places"), F.length("stem").desc(), "stem").limit(3000).toPandas()
+    base = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+    share = F.size("toxic") / (F.size("toxic") + F.col("clean"))
+    # Chernoff's bound on the chance of such a share, as a logarithm.
+    surprise = F.size("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0)
+    useful = found.where((F.col("places") >= PLACES) & (F.size("toxic") > 19 * F.col("clean")) & (share > base) & (surprise >= -math.log(CHANCE)))
+    table = useful.orderBy(F.desc("places"), F.length("stem").desc(), "stem").toPandas()
 
     chosen: dict[str, float] = {}
+    beginnings: set[str] = set()  # of chosen stems
     explained: set[int] = set()
     for stem, ids, _, clean in table.itertuples(index=False):
-        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
+        own = {stem[:n] for n in STEMS if n <= len(stem)}
+        if stem not in beginnings and own.isdisjoint(chosen):
             chosen[stem] = math.log((len(ids) + 0.5) / (clean + 0.5)) + math.log((n_clean + 1) / (n_toxic + 1)) + 1
+            beginnings |= own
             explained |= set(ids)
     return Lexicon(chosen, math.log((n_toxic - len(explained) + 0.5) / (n_clean + 1)))
 
