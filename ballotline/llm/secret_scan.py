@@ -28,7 +28,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
 ASSIGNMENT = re.compile(
     r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,99})["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
-    r"""(?:"(?P<double>[^"\n]{0,4000})"|'(?P<single>[^'\n]{0,4000})'|(?P<bare>[^\s"',;#(){}\[\]]+))"""
+    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;#(){}\[\]]+))"""
 )
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
