@@ -37,7 +37,7 @@ SENSITIVE = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 2.5, "credential": 2.5, "credentials": 2.5,
     "apikey": 3, "key": 1.5, "auth": 1.5, "private": 1, "api": 1, "access": 1, "signing": 1, "encryption": 1,
 }
-HINTS = ("pass", "pwd", "secret", "token", "cred", "key", "auth")
+HINTS = [part for part in SENSITIVE if not any(other in part for other in SENSITIVE if other != part)]  # every sensitive name has one
 THRESHOLD = 4.5
 
 
