@@ -60,18 +60,20 @@ def slide_minimum(values: np.ndarray, window: int) -> np.ndarray:
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
     """The kept hashes of a text and where their runs start, by position.
 
-    A text with fewer than `window` runs keeps its smallest hash, one shorter than `gram` the
-    hash of all of it; an empty text keeps none.
+    Windows of short texts are an eighth of their runs, so that these keep several hashes too;
+    a smaller window keeps all that a larger one does.  A text shorter than `gram` keeps the
+    hash of all of it, an empty text none.
     """
     characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype("uint64") + np.uint64(1)
     if not len(characters):
         return np.zeros(0, MARKS)
     gram = min(gram, len(characters))
+    window = min(window, max(1, (len(characters) - gram + 1) // 8))
     kept = []
-    for start in range(0, max(1, len(characters) - gram - window + 2), PART):  # PART windows at once, the last ones fewer
+    for start in range(0, len(characters) - gram - window + 2, PART):  # PART windows at once, the last ones fewer
         hashes = rolling_hashes(characters[start:start + PART + gram + window - 2], gram)
         place = np.arange(start, start + len(hashes), dtype="uint64")
-        smallest = slide_minimum(hashes << np.uint64(32) | np.uint64(2 ** 32 - 1) - place, min(window, len(hashes)))
+        smallest = slide_minimum(hashes << np.uint64(32) | np.uint64(2 ** 32 - 1) - place, window)
         kept.append(smallest[np.flatnonzero(np.diff(smallest, prepend=~smallest[:1]))])
     marks = np.concatenate(kept)
     marks = marks[np.flatnonzero(np.diff(marks, prepend=~marks[:1]))]
