@@ -11,14 +11,14 @@ position.  So it can be stored, compared and read back in any tool.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ballotline.llm.units import id_and_text
+from ballotline.llm.units import add_computed, id_and_text
 
 GRAM = 16
 WINDOW = 32
@@ -87,32 +87,10 @@ def read_marks(fingerprint: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(fingerprint), MARKS)
 
 
-def share(left: str, right: str) -> float:
+def likeness(left: np.ndarray, right: np.ndarray) -> float:
     """How much of two texts' kept hashes is common to both, from 0 to 1; two empty texts are alike."""
-    if left == right:
-        return 1.0
-    a, b = np.unique(read_marks(left)["hash"]), np.unique(read_marks(right)["hash"])
-    return 2 * len(np.intersect1d(a, b, assume_unique=True)) / (len(a) + len(b))
-
-
-def fingerprint(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The fingerprint of a text column; a null text counts as empty, whose fingerprint is empty."""
-
-    @F.pandas_udf("string")
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: winnow(text or "", gram, window).tobytes().hex())
-
-    return run(text)
-
-
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """How alike two columns of fingerprints are, from 0 to 1; a null one counts as empty."""
-
-    @F.pandas_udf("double")
-    def run(lefts: pd.Series, rights: pd.Series) -> pd.Series:
-        return pd.Series([share(a or "", b or "") for a, b in zip(lefts, rights)], dtype="float64")
-
-    return run(left, right)
+    a, b = np.unique(left["hash"]), np.unique(right["hash"])
+    return 2 * len(np.intersect1d(a, b, assume_unique=True)) / (len(a) + len(b)) if len(a) or len(b) else 1.0
 
 
 def shared_runs(left: str, right: str) -> list[tuple[int, int]]:
@@ -125,10 +103,33 @@ def shared_runs(left: str, right: str) -> list[tuple[int, int]]:
     return sorted(zip(a["start"][in_a].tolist(), b["start"][in_b].tolist()))
 
 
+def compare(rows: DataFrame, text: str, others: list[str], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """`rows` with fingerprints in place of its texts, and how alike they are.
+
+    Column `text` gives fingerprint, each of `others` <name>_fingerprint and near_<name>, the
+    likeness to `text` from 0 to 1.  A null text counts as empty, whose fingerprint is empty.
+    """
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = lru_cache(maxsize=8)(lambda text: winnow(text or "", gram, window))  # a text often comes again in the next row
+        for part in parts:
+            found = []
+            for first, *rest in part[[text, *others]].itertuples(index=False):
+                own = marks(first)
+                found.append([own.tobytes().hex()])
+                for other in map(marks, rest):
+                    found[-1] += [other.tobytes().hex(), likeness(own, other)]
+            yield pd.DataFrame(found, columns=names)
+
+    columns = ["fingerprint string", *(column for name in others for column in (f"{name}_fingerprint string", f"near_{name} double"))]
+    names = [column.split()[0] for column in columns]
+    return add_computed(rows, [text, *others], run, ", ".join(columns))
+
+
 def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """doc_id, fingerprint of every whole text.
 
     Equal texts have equal fingerprints.  Repeated rows and rows with a null doc_id each give
     a row, an empty table none; other columns are ignored.
     """
-    return id_and_text(docs).select("doc_id", fingerprint("text", gram, window).alias("fingerprint"))
+    return compare(id_and_text(docs), "text", [], gram, window)

@@ -33,17 +33,18 @@ def test_every_long_shared_passage_is_found():
         assert any(90 <= a <= 90 + winnowing.WINDOW and a - b == 80 for a, b in runs)
 
 
-def test_documents(spark, corpus, odd_rows):
-    rows = winnowing.fingerprint_documents(corpus(odd_rows)).withColumn("alike", winnowing.likeness("fingerprint", "fingerprint")).collect()
+def test_documents(corpus, odd_rows):
+    rows = winnowing.fingerprint_documents(corpus(odd_rows)).collect()
     found = {r.doc_id: r.fingerprint for r in rows}
-    assert len(rows) == len(odd_rows) and all(r.alike == 1 for r in rows)
+    assert len(rows) == len(odd_rows)
     assert found[1] == found[2] == "" and found[4] == found[5] != "" and found[3] != "" and found[None] != ""
     assert winnowing.fingerprint_documents(corpus([])).collect() == []
-    assert winnowing.share("", found[4]) == 0 and winnowing.share(found[4], found[6]) == 0
 
 
-def test_edited_texts_stay_alike():
+def test_edited_texts_stay_alike(spark):
     text, other = drawn(7, 3000), drawn(8, 3000)
-    prints = [winnowing.winnow(t).tobytes().hex() for t in (text, text[:2250] + other[:750], other)]
-    assert 0.65 < winnowing.share(prints[0], prints[1]) < 0.85
-    assert winnowing.share(prints[0], prints[2]) < 0.05
+    rows = [(None, text, text[:2250] + other[:750], other), (2 ** 60 + 1, text, text, None), (2 ** 60 + 3, None, "", text)]
+    got = {r.id: r for r in winnowing.compare(spark.createDataFrame(rows, "id long, text string, edited string, next string"), "text", ["edited", "next"]).collect()}
+    assert 0.65 < got[None].near_edited < 0.85 and got[None].near_next < 0.05
+    assert (got[2 ** 60 + 1].near_edited, got[2 ** 60 + 1].near_next) == (1, 0)
+    assert (got[2 ** 60 + 3].near_edited, got[2 ** 60 + 3].near_next) == (1, 0)
