@@ -10,15 +10,16 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotline.functions.text import email_key, name_key, phone_key
 from ballotline.operators.graph import connected_components
-from ballotline.operators.ordering import neighbour_in_order
+from ballotline.operators.ordering import last_state_at, neighbour_in_order
 from ballotline.operators.people import voter_rows
+from ballotline.operators.votes import distinct_votes
 from ballotline.schemas import REQUIRED_PERSON_COLUMNS, VOTE_COLUMNS, VOTER_COLUMNS, VOTERS_KEY, VOTES_KEY
-from ballotline.session import new_work_dir, tables
+from ballotline.session import checkpoint_root, new_work_dir, tables
 from ballotline.sources.tables import rewrite_table
 
 OTHER_VOTER_COLUMNS = [c for c in VOTER_COLUMNS if c != "id"]
@@ -139,9 +140,58 @@ def address_history(messages: DataFrame, chunk_seconds: int = HISTORY_CHUNK_SECO
     )
 
 
+def addresses_at_votes(vote_log: DataFrame, messages: DataFrame, chunk_seconds: int = HISTORY_CHUNK_SECONDS) -> DataFrame:
+    """Each distinct vote with the address that its voter's last record before it gave, and that record's time.
+
+    All five columns are NULL for a voter without an earlier record; a city, state or country
+    missing from that record stays NULL.
+    """
+    latest = F.max_by(F.struct(*ADDRESS, F.col("timestamp").alias("record_time")), F.struct("partition", "offset", "position"))
+    addresses = incoming_voters(messages).groupBy(F.col("id").alias("voter_id"), F.col("timestamp").alias("voting_time")).agg(latest.alias("_address"))
+    chunk = lambda time: F.floor(F.unix_seconds(time) / chunk_seconds)
+    found = last_state_at(distinct_votes(vote_log), addresses, "voter_id", "voting_time", "_address", chunk)
+    return found.select(*VOTE_COLUMNS, "_address.*")
+
+
+def numbered_roll(register: DataFrame) -> DataFrame:
+    """The electoral roll: each registered id once, numbered per state by last name, first name and id.
+
+    An id's entry comes from its least row by state, city, street, last name and first name.
+    Rows are sorted in ranges over all states and written out, so that positions hold; each
+    range then only needs to know how many entries of its first state lie in earlier ones.  A
+    state with very many voters is spread over ranges.
+    """
+    checkpoint_root(register.sparkSession)
+    fields = ["state", "city", "street", "last_name", "first_name"]
+    least = F.min(F.struct(*[part for c in fields for part in (F.col(c).isNull().alias(f"_{c}"), F.col(c))]))
+    entries = register.groupBy("id").agg(least.alias("_e")).select("id", *[F.col(f"_e.{c}").alias(c) for c in fields])
+    order = [F.asc_nulls_last(c) for c in ("state", "last_name", "first_name", "id")]
+    ranges = entries.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    ranges = ranges.withColumn("_range", F.shiftright("_place", 33))  # the upper bits number the ranges
+    sizes = ranges.groupBy("state", "_range").agg(F.count(F.lit(1)).alias("_size"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy("state").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col("state").alias("_state"), F.col("_range").alias("_r"), "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    placed = ranges.join(starts, (F.col("_range") == F.col("_r")) & F.col("state").eqNullSafe(F.col("_state")))
+    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return placed.select("state", number.alias("number"), "id", "last_name", "first_name", "street", "city")
+
+
 # Jobs of (spark, folder).
 
 
+def vote_address_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Votes with the address that their voter had when voting."""
+    t = tables(spark, folder)
+    return addresses_at_votes(t.vote_log, t.voter_messages)
+
+
+def electoral_roll(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's roll of registered voters, written in the order of its numbers and read back."""
+    path = os.path.join(new_work_dir(spark, "electoral_roll"), "roll")
+    rewrite_table(numbered_roll(tables(spark, folder).voter_register), path, ["state", "number"])
+    return spark.read.parquet(path)
+
+
 def voter_register_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored voters collapsed to one row per id, with how many rows and versions it had."""
     return collapse_register(tables(spark, folder).voter_register)

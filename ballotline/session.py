@@ -17,6 +17,7 @@ INPUT_TABLES = (
     "candidate_roster",
     "voter_register",
     "vote_log",
+    "vote_arrivals",
 )
 
 

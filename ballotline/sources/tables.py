@@ -40,6 +40,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A partitioned table read with its declared columns; empty if nothing was written yet.
+
+    A table whose batches all had no rows has no file to take columns from.
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -69,6 +79,18 @@ def key_ordered(df: DataFrame, key: list[str], files: int | None = None) -> Data
     return df.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in key])
 
 
+def replace_partitions(df: DataFrame, path: str, parts: list[str], key: list[str]) -> None:
+    """Replace the partitions (by the columns `parts`) that `df` has rows for; rows ascend by key in each file."""
+    (
+        df.hint("rebalance", *parts)
+        .sortWithinPartitions(*parts, *key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(path)
+    )
+
+
 def write_batches(df: DataFrame, path: str, key: list[str], one_batch: bool = False) -> None:
     """Replace the partitions present in `df` with its rows.
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["voter_messages", "poll_responses", "candidate_feed", "candidate_roster", "voter_register", "vote_log"]
+TABLES = ["voter_messages", "poll_responses", "candidate_feed", "candidate_roster", "voter_register", "vote_log", "vote_arrivals"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
