@@ -22,7 +22,8 @@ from ballotline.sources.tables import (
     append_candidates,
     create_voting_tables,
     read_or_empty,
-    show_new_batches,
+    show_batches,
+    stored_votes,
     write_vote_batches,
     write_voter_batches,
 )
@@ -78,10 +79,11 @@ def run_batch_ingest(
     try:
         write_hourly_voters(rows, voters_path)
         write_hourly_votes(rows, candidates, votes_path, seed, n)
+        if database:
+            hours = [r[0] for r in rows.select(BATCH_COLUMN).distinct().collect()]
+            show_batches(messages.sparkSession, database, run, hours)
     finally:
         rows.unpersist()
-    if database:
-        show_new_batches(messages.sparkSession, database)
 
 
 def voting_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,7 @@ def voting_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "voting_batch_ingest")
     voters_path, votes_path = os.path.join(work, "voters"), os.path.join(work, "votes")
     run_batch_ingest(t.voter_messages, t.candidate_roster, voters_path, votes_path, run=os.path.basename(work))
-    return spark.read.parquet(votes_path).select("voter_id", "candidate_id", "voting_time", BATCH_COLUMN)
+    return stored_votes(spark, votes_path).select("voter_id", "candidate_id", "voting_time", BATCH_COLUMN)
 
 
 def seed_candidates(spark: SparkSession, candidates_path: str, feed: DataFrame, target: int = TARGET_CANDIDATES) -> DataFrame:

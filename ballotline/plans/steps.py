@@ -28,7 +28,7 @@ from ballotline.plans.ingest import hourly_voter_rows, run_batch_ingest
 from ballotline.schemas import ENVELOPE, ENVELOPE_PEOPLE, ENVELOPE_USED, MESSAGE_SCHEMA, VOTER_COLUMNS, VOTERS_KEY
 from ballotline.session import new_work_dir, tables
 from ballotline.sources.messages import file_stream
-from ballotline.sources.tables import key_ordered
+from ballotline.sources.tables import key_ordered, read_batches, stored_voters, stored_votes
 from ballotline.streaming.monitors import start_append
 
 
@@ -165,13 +165,13 @@ def _ingested(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
 def voters_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Voter rows appended to the voters table, read back."""
     voters, _ = _ingested(spark, folder, "voters_sink")
-    return spark.read.parquet(voters).select(*VOTER_COLUMNS)
+    return stored_voters(spark, voters).select(*VOTER_COLUMNS)
 
 
 def votes_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Votes appended to the votes table, read back."""
     _, votes = _ingested(spark, folder, "votes_sink")
-    return spark.read.parquet(votes).select("voter_id", "candidate_id", "voting_time")
+    return stored_votes(spark, votes).select("voter_id", "candidate_id", "voting_time")
 
 
 def key_ordered_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,4 +187,4 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(work, "records")
     source = file_stream(spark, folder, table="voter_messages")
     start_append(source, path, os.path.join(work, "checkpoint")).awaitTermination()
-    return spark.read.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())
+    return read_batches(spark, path, MESSAGE_SCHEMA)

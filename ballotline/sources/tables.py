@@ -3,9 +3,8 @@
 Voters and votes written by the stream job are partitioned by run and batch id:
 rewriting a micro-batch replaces exactly that batch's partition (dynamic partition
 overwrite), so a replayed batch leaves each table with its rows once, and a new run
-never touches the batches of an earlier one.  An hourly batch load is rewritten as a
-whole and is one partition per run, with the batch id as a column.  Inside each file rows ascend by the table's key, which
-keeps Parquet row-group statistics useful for skipping.
+never touches the batches of an earlier one.  Inside each file rows ascend by the table's
+key, which keeps Parquet row-group statistics useful for skipping.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ballotline.schemas import (
     BATCH_COLUMN,
@@ -25,9 +24,13 @@ from ballotline.schemas import (
     VOTE_COLUMNS,
     VOTER_COLUMNS,
     VOTERS_KEY,
+    VOTERS_SCHEMA,
     VOTES_KEY,
+    VOTES_SCHEMA,
 )
 
+BATCH_FIELDS = [StructField(RUN_COLUMN, StringType()), StructField(BATCH_COLUMN, LongType())]
+
 
 class NullKeyError(ValueError):
     """Raised by the opt-in check when rows break the declared non-null columns."""
@@ -50,15 +53,24 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_voters(spark: SparkSession, path: str) -> DataFrame:
+    """The voters table at `path`: its 14 columns, run and batch_id."""
+    return read_batches(spark, path, StructType([*VOTERS_SCHEMA.fields, *BATCH_FIELDS]))
+
+
+def stored_votes(spark: SparkSession, path: str) -> DataFrame:
+    """The votes table at `path`: its three columns, run and batch_id."""
+    return read_batches(spark, path, StructType([*VOTES_SCHEMA.fields, *BATCH_FIELDS]))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return False
-    return any(
-        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hadoop_path)
-    )
+    names = [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
+    return any("=" in name or not name.startswith(("_", ".")) for name in names)
 
 
 def _is_partitioned(spark: SparkSession, path: str) -> bool:
@@ -185,10 +197,15 @@ def create_voting_tables(spark: SparkSession, database: str, warehouse: str) ->
     return locations
 
 
-def show_new_batches(spark: SparkSession, database: str) -> None:
-    """Let the catalog's voters and votes tables see batches written since."""
+def show_batches(spark: SparkSession, database: str, run: str, batches: list[int]) -> None:
+    """Let the catalog's voters and votes tables see these batches of a run, however many others they hold."""
+    if not batches:
+        return
+    name = run.replace("\\", "\\\\").replace("'", "\\'")
+    partitions = " ".join(f"PARTITION ({RUN_COLUMN} = '{name}', {BATCH_COLUMN} = {batch})" for batch in batches)
     for table in ("voters", "votes"):
-        spark.sql(f"MSCK REPAIR TABLE {database}.{table} SYNC PARTITIONS")
+        spark.sql(f"ALTER TABLE {database}.{table} ADD IF NOT EXISTS {partitions}")
+        spark.catalog.refreshTable(f"{database}.{table}")
 
 
 def jdbc_append(

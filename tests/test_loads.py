@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ballotline.plans import models, quality, reports
+from ballotline.plans import ingest, models, quality, reports, steps, totals
 from ballotline.plans.ingest import run_batch_ingest
 from ballotline.plans.quality import quarantine_reasons
 from ballotline.schemas import MESSAGE_SCHEMA, VOTES_SCHEMA
@@ -91,3 +91,39 @@ def test_reports_read_the_topic_once(spark, report):
 
 def test_lost_offsets_stop_the_stream():
     assert "failOnDataLoss" not in kafka_options("broker:9092", "topic")
+
+
+def test_the_catalog_shows_stream_loads(spark):
+    t = tables(spark, data_dir("sf0.001"))
+    database, work = "streamed_" + os.urandom(4).hex(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    places = create_voting_tables(spark, database, os.path.join(work, "warehouse"))
+    roster = stream_ingest.roster_reader(spark, data_dir("sf0.001"))
+    for name in ("first", "second"):  # two streams, each with a checkpoint and so a run of its own
+        source = stream_ingest.file_stream(spark, data_dir("sf0.001"), table="voter_messages")
+        stream_ingest.start_voting_stream(source, places["voters"], places["votes"], os.path.join(work, name), roster, available_now=True, database=database).awaitTermination()
+    want = 2 * stream_ingest.voter_rows(t.voter_messages).count()
+    assert want == spark.table(f"{database}.voters").count() == spark.table(f"{database}.votes").count()
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark):
+    """A topic of which no record yields a voter, and an empty vote log."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("voter_messages", "vote_log", "candidate_roster", "vote_arrivals"):
+        table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        if name != "candidate_roster":
+            table = table.where("value = encode('[]', 'UTF-8')" if name == "voter_messages" else "false")
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    ingest.voting_batch_ingest, steps.voters_sink, steps.votes_sink, steps.stream_source, stream_ingest.voting_stream_ingest, totals.dashboard_totals_refresh,
+    monitors.stream_running_totals, monitors.stream_windowed_votes, monitors.stream_hourly_registrations, monitors.stream_voter_dedup,
+])
+def test_no_voters_and_no_votes_give_no_rows(spark, empty_tables, job):
+    assert job(spark, empty_tables).collect() == []
+
+
+def test_nobody_is_counted_without_people(spark, empty_tables):
+    assert tuple(monitors.stream_distinct_people(spark, empty_tables).first()) == (0, 0, 0)
