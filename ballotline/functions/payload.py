@@ -24,9 +24,12 @@ def decode_payload(value: Column | str) -> Column:
     return F.make_valid_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
 
 
-def parse_envelope(text: Column, schema: StructType = ENVELOPE_USED) -> Column:
-    """Parse envelope text against a declared schema (no inference)."""
-    return F.from_json(text, schema, JSON_OPTIONS)
+def parse_envelope(text: Column, schema: StructType = ENVELOPE_USED, corrupt_record: str | None = None) -> Column:
+    """Parse envelope text against a declared schema (no inference).
+
+    `corrupt_record` names the schema's column for text that doesn't fit in full.
+    """
+    return F.from_json(text, schema, JSON_OPTIONS | ({"columnNameOfCorruptRecord": corrupt_record} if corrupt_record else {}))
 
 
 def people_array_text(text: Column, schema: StructType = ENVELOPE_USED) -> Column:
@@ -50,8 +53,7 @@ def envelope_shape_text(text: Column) -> Column:
     With `results` read as text no leaf can be mistyped, so the flag is set only when
     the text is not one JSON object (truncated, HTML, an array or a scalar).
     """
-    options = dict(JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record")
-    return F.from_json(text, ENVELOPE_SHAPE, options)
+    return parse_envelope(text, ENVELOPE_SHAPE, "_corrupt_record")
 
 
 def envelope_shape(value: Column | str) -> Column:
@@ -62,3 +64,20 @@ def envelope_shape(value: Column | str) -> Column:
 def first_person(results: Column) -> Column:
     """The first element of a results array; NULL when the array is NULL or empty."""
     return F.get(results, 0)
+
+
+# A JSON string token, or any scalar token up to the next delimiter.
+_TOKEN = r'("(?:[^"\\]|\\.)*"|[^,{}\[\]]+)'
+
+
+def leaf_token(parent: Column, key: str) -> tuple[Column, Column]:
+    """(value text as get_json_object gives it, the raw JSON token after the key or '')."""
+    value = F.get_json_object(parent, f"$.{key}")
+    token = F.regexp_extract(parent, f'"{key}":{_TOKEN}', 1)
+    return value, token
+
+
+def integer_leaf(parent: Column, key: str) -> Column:
+    """An integer out of an object's JSON text; NULL for a value of another JSON type."""
+    _, token = leaf_token(parent, key)
+    return F.when(token.rlike("^-?[0-9]+$"), token.try_cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ballotline.functions.fields import real_birth_date, utc_day, utc_hour, whole_years
-from ballotline.functions.payload import decode_payload, envelope_shape, parse_envelope, people_array
+from ballotline.functions.payload import decode_payload, envelope_shape, leaf_token, parse_envelope, people_array
 from ballotline.operators.candidates import feed_reasons
 from ballotline.operators.people import explode_people, flatten_voters, voter_columns, eligible_voters
 from ballotline.schemas import ENVELOPE_PEOPLE, ENVELOPE_USED, INTEGER_LEAVES
@@ -120,15 +120,6 @@ _LEAF_PATHS = {
     "location.street.number": ("location", "$.street", "number"),
     "location.postcode": ("location", None, "postcode"),
 }
-# A JSON string token, or any scalar token up to the next delimiter.
-_TOKEN = r'("(?:[^"\\]|\\.)*"|[^,{}\[\]]+)'
-
-
-def _leaf_token(parent: Column, key: str) -> tuple[Column, Column]:
-    """(value text as get_json_object gives it, the raw JSON token after the key or '')."""
-    value = F.get_json_object(parent, f"$.{key}")
-    token = F.regexp_extract(parent, f'"{key}":{_TOKEN}', 1)
-    return value, token
 
 
 def leaf_type_counts(messages: DataFrame) -> DataFrame:
@@ -140,7 +131,7 @@ def leaf_type_counts(messages: DataFrame) -> DataFrame:
         parent = F.col("p")[column]
         if sub is not None:
             parent = F.get_json_object(parent, sub)
-        value, token = _leaf_token(parent, key)
+        value, token = leaf_token(parent, key)
         present = value.isNotNull()
         integer = token.rlike(r"^-?[0-9]+$")
         text = F.when(token != "", token).otherwise(value)

@@ -20,12 +20,12 @@ from ballotline.functions.fields import (
     hour_batch_end,
     voter_street,
 )
-from ballotline.functions.payload import decode_payload, envelope_shape_text, first_person, parse_envelope, people_array_text
+from ballotline.functions.payload import decode_payload, first_person, integer_leaf, parse_envelope, people_array, people_array_text
 from ballotline.operators.candidates import CANDIDATE_MIN_AGE, added_candidates, candidate_columns, candidate_shortfall
 from ballotline.operators.people import explode_people, flatten_voters, voter_rows
 from ballotline.operators.votes import assign_candidate, derive_votes
 from ballotline.plans.ingest import hourly_voter_rows, run_batch_ingest
-from ballotline.schemas import ENVELOPE, ENVELOPE_PEOPLE, ENVELOPE_USED, MESSAGE_SCHEMA, VOTER_COLUMNS, VOTERS_KEY
+from ballotline.schemas import ENVELOPE_INFO_TEXT, ENVELOPE_PEOPLE, ENVELOPE_USED, INFO, MESSAGE_SCHEMA, VOTER_COLUMNS, VOTERS_KEY
 from ballotline.session import new_work_dir, tables
 from ballotline.sources.messages import file_stream
 from ballotline.sources.tables import key_ordered, read_batches, stored_voters, stored_votes
@@ -51,18 +51,20 @@ def decoded_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Record values parsed against the full envelope schema; NULL for text that is not one JSON object.
 
-    The full schema includes `info`, so a record cut off inside it could come back half
-    read; the shape check (a second, lightweight parse) rules those out.
+    Each record is parsed once; the few leaves of `info` are then taken from its text.
     """
-    text = decode_payload("value")
-    whole = envelope_shape_text(text)
-    envelope = F.when(whole.isNotNull() & whole["_corrupt_record"].isNull(), parse_envelope(text, ENVELOPE))
-    return _messages(spark, folder).select("partition", "offset", envelope.alias("envelope"))
+    parsed = _messages(spark, folder).select("partition", "offset", parse_envelope(decode_payload("value"), ENVELOPE_INFO_TEXT, "_corrupt_record").alias("_p"))
+    results, text = F.col("_p.results"), F.col("_p.info")
+    leaf = {"string": lambda name: F.get_json_object(text, f"$.{name}"), "int": lambda name: integer_leaf(text, name)}
+    info = F.when(text.startswith("{"), F.struct(*[leaf[f.dataType.simpleString()](f.name).alias(f.name) for f in INFO]))
+    misfit = F.col("_p._corrupt_record")  # set for a mistyped leaf too; a record without `info` may have lost its end
+    read = F.col("_p").isNotNull() & (misfit.isNull() | text.isNotNull() | (results.isNotNull() & misfit.rlike(r"\}\s*$")))
+    return parsed.select("partition", "offset", F.when(read, F.struct(results.alias("results"), info.alias("info"))).alias("envelope"))
 
 
 def envelope_results(spark: SparkSession, folder: str) -> DataFrame:
     """The results array of each record, info dropped."""
-    return parsed_envelopes(spark, folder).select("partition", "offset", F.col("envelope.results").alias("results"))
+    return _messages(spark, folder).select("partition", "offset", people_array("value", ENVELOPE_PEOPLE).alias("results"))
 
 
 def exploded_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,10 @@ PERSON_USED = _struct(
 )
 ENVELOPE_USED = _struct(("results", ArrayType(PERSON_USED)))
 
+# The full envelope with `info` as text.  The parser then reads `info` to its end or not at
+# all, so a record cut off inside it is not half read.
+ENVELOPE_INFO_TEXT = _struct(("results", ArrayType(PERSON)), ("info", S), ("_corrupt_record", S))
+
 # Envelope read with `results` kept as raw JSON text, so the shape of a record that
 # yields nobody can be told apart (missing, null, object, empty array, broken text).
 ENVELOPE_SHAPE = _struct(("results", S), ("_corrupt_record", S))

@@ -6,6 +6,7 @@ import pytest
 
 import plain_people as ref
 from ballotline.plans import steps
+from ballotline.schemas import MESSAGE_SCHEMA
 from paths import data_dir
 
 
@@ -22,6 +23,20 @@ def test_envelope_steps_count_people(spark, folder):
     assert with_results == want
 
 
+def test_envelopes_in_full(spark, tmp_path):
+    # Made-up records: mistyped leaves, a cut inside info, text that is no object.
+    values = [
+        b'{"results":[],"info":{"seed":"s","results":"1","page":2,"version":1.4}}', b'{"results":[{"nat":"GB"}],"info":{"page":', b'{"info":[1]}', b"{}", b"[1]", b"", None,
+    ]
+    rows = [(None, value, "t", 0, n, dt.datetime(2026, 3, 2), 0) for n, value in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "voter_messages.parquet"))
+    envelopes = steps.parsed_envelopes(spark, str(tmp_path))
+    got = {r.offset: r.envelope and (r.envelope.results, r.envelope.info and tuple(r.envelope.info)) for r in envelopes.collect()}
+    assert got == {0: ([], ("s", None, 2, "1.4")), 1: None, 2: (None, None), 3: (None, None), 4: None, 5: None, 6: None}
+    for frame in (envelopes, steps.envelope_results(spark, str(tmp_path))):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_feed_steps(spark, folder):
     import duckdb
