@@ -1,43 +1,41 @@
 """Packing tokenized documents into training sequences of fixed length, best fit first.
 
-Lengths are whole numbers up to the sequence length, so documents fall into few length
-classes and sequences into few gap classes.  The packing works on these sorted classes in
-rounds.  In each round every length class, longest first, takes the gap class that is its
-successor (the smallest gap that holds it); where classes want the same sequences, the one
-of higher rank goes first; then the gaps shrink and the next round begins.  The plan has
-one line per stretch of equal placements, a number that depends on the sequence length and
-not on the data.
-
-Documents then find their places side by side: each has a rank within its length class,
-numbered in shares so that no class meets in one task, and its rank points to its line in
-the plan.  Documents never go through the driver, only the count of each length does.
+The packing goes in rounds over all documents at once.  In each round the documents without a
+place and the gaps of the open sequences are sorted by size, largest first, in ranges that are
+swept side by side.  Along this order every document takes its successor: the smallest gap
+before it that no document between them has taken.  So the longest documents choose first and
+a gap takes one document a round.  What is left over in a range, documents at its start and
+gaps at its end, is matched across ranges by rank; for that only the number of leftovers per
+range goes to the driver.  Gaps then shrink, and the next round begins.  When no gap holds
+any document, as many sequences are opened as the remaining tokens need, each with one of the
+longest documents.
+
+A sequence gets one document a round, so there are about as many rounds as documents in the
+fullest sequence.  Every round is written to a table in the checkpoint folder.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ballotline.llm.units import id_and_text, read_table, tokenizer_path
-from ballotline.session import checkpoint_root
+from ballotline.llm.units import add_computed, id_and_text, read_table, tokenizer_path
+from ballotline.session import checkpoint_root, new_work_dir
 
 # How byte-level tokenizers split text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SHARES = 64  # groups in which the documents of one length are numbered
-
-
 class DocumentTokens:
     """A document's token ids as little-endian 32-bit numbers; made once per worker.
 
@@ -78,100 +76,157 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int, end_id: int
     Only documents longer than `length` are cut: all pieces are full but the first.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = document_tokens(tokenizer_file, end_id).encode
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
+        for part in parts:
+            documents = []
+            for text in part.text:
                 ids = encode(text)
                 start, stop = 0, (len(ids) // 4 - 1) % length + 1
-                piece = 0
+                pieces = []
                 while start < len(ids) // 4:
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
-                    start, stop, piece = stop, stop + length, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    pieces.append((len(pieces), start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    start, stop = stop, stop + length
+                documents.append(pieces)
+            yield pd.DataFrame({"pieces": documents})
+
+    found = add_computed(id_and_text(docs), ["text"], run, "pieces array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    return found.select("doc_id", F.inline("pieces"))
+
 
-    return id_and_text(docs).mapInPandas(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+def match_successors(is_gap: np.ndarray) -> np.ndarray:
+    """For each place in the order by size the gap that its document takes, or -1.
+
+    Gaps open and documents close like brackets: counted along the order, a document takes the
+    gap that opened the level which it closes.
+    """
+    depth = np.cumsum(np.where(is_gap, 1, -1))
+    level = np.where(is_gap, depth, depth + 1)
+    order = np.argsort(level, kind="stable")
+    before, after = order[:-1], order[1:]
+    pair = (level[before] == level[after]) & is_gap[before] & ~is_gap[after]
+    taken = np.full(len(is_gap), -1)
+    taken[after[pair]] = before[pair]
+    return taken
 
 
-def plan_places(counts: dict[int, int], capacity: int) -> pd.DataFrame:
-    """Where the documents of each length go: lines (length, rank, sequence_id, offset, each).
+def match_in_ranges(state: DataFrame) -> DataFrame:
+    """Sort `state` (id, is_gap, size) into ranges and match inside each: document, size, sequence, gap, range, rank.
 
-    A line holds for ranks from `rank` up to the length's next line: its documents fill
-    sequences from `sequence_id` on, `each` of them side by side from `offset`.
+    A row is a document and the sequence whose gap it took, or a leftover of either kind, with
+    -1 for the other.  Leftovers are numbered within their range by size.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        is_gap, ids, size = rows.is_gap.to_numpy(), rows.id.to_numpy(), rows["size"].to_numpy()
+        taken = match_successors(is_gap)
+        placed = taken >= 0
+        yield pd.DataFrame({"document": ids[placed], "size": size[placed], "sequence": ids[taken[placed]], "gap": size[taken[placed]], "range": -1, "rank": -1})
+        placed[taken[placed]] = True
+        number = TaskContext.get().partitionId()
+        for own, names, others in ((~is_gap, ["document", "size"], ["sequence", "gap"]), (is_gap, ["sequence", "gap"], ["document", "size"])):
+            own = np.flatnonzero(own & ~placed)
+            yield pd.DataFrame({names[0]: ids[own], names[1]: size[own], others[0]: -1, others[1]: 0, "range": number, "rank": np.arange(len(own))})
+
+    order = [F.desc("size"), F.desc("is_gap"), F.xxhash64("id")]
+    ranges = state.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranges.mapInPandas(run, "document long, size long, sequence long, gap long, range int, rank long")
+
+
+def match_across(left: list[Row]) -> list[tuple[int, bool, int, int, int, int]]:
+    """Stretches of leftovers that match across ranges: (range, is_gap, first rank, last rank, number at rank 0, step).
+
+    Documents and gaps of the same number belong together.  `left` has the leftovers' numbers by
+    range, from the largest sizes on; documents take the latest gaps first.
     """
-    gaps: dict[int, list[tuple[int, int]]] = {}  # gap size: stretches of sequences (first id, how many)
-    sizes: list[int] = []
-    opened = 0
-    lines = []
-
-    def add(gap: int, first: int, number: int) -> None:
-        if gap and number:
-            if gap not in gaps:
-                gaps[gap] = []
-                position = np.searchsorted(sizes, gap)
-                sizes.insert(int(position), gap)
-            heapq.heappush(gaps[gap], (first, number))
-
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            successor = int(np.searchsorted(sizes, length))
-            if successor < len(sizes):
-                gap = sizes[successor]
-                first, number = heapq.heappop(gaps[gap])
-                if not gaps[gap]:
-                    del gaps[gap], sizes[successor]
-            else:
-                gap, first, number = capacity, opened, -(-left // (capacity // length))
-                opened += number
-            each = gap // length
-            full = min(number, left // each)
-            if full:
-                lines.append((length, rank, first, capacity - gap, each))
-                add(gap - each * length, first, full)
-                rank, left = rank + full * each, left - full * each
-            rest = left if full < number else 0  # fewer documents than one more sequence takes
-            if rest:
-                lines.append((length, rank, first + full, capacity - gap, each))
-                add(gap - rest * length, first + full, 1)
-                rank, left, full = rank + rest, 0, full + 1
-            add(gap, first + full, number - full)
-    return pd.DataFrame(lines, columns=["length", "rank", "sequence_id", "offset", "each"], dtype="int64")
+    open_gaps: list[list[int]] = []
+    stretches, number = [], 0
+    for row in sorted(left, key=lambda row: row.range):
+        rank = 0
+        while rank < row.documents and open_gaps:
+            gap_range, gaps = open_gaps[-1]
+            n = min(gaps, row.documents - rank)
+            stretches.append((row.range, False, rank, rank + n - 1, number - rank, 1))
+            stretches.append((gap_range, True, gaps - n, gaps - 1, number + gaps - 1, -1))
+            rank, number = rank + n, number + n
+            open_gaps[-1][1] -= n
+            if not open_gaps[-1][1]:
+                open_gaps.pop()
+        if row.gaps:
+            open_gaps.append([row.range, row.gaps])
+    return stretches
+
+
+def join_stretches(rows: DataFrame, stretches: list[tuple[int, bool, int, int, int, int]]) -> DataFrame:
+    """The rows of `match_in_ranges` with the leftovers that match across ranges joined into one row each."""
+    # At most two stretches for each range, and two for each range that they reach.
+    table = rows.sparkSession.createDataFrame(stretches, "_range int, _is_gap boolean, _first long, _last long, _number long, _step int")
+    own = F.expr("range = _range and (document < 0) = _is_gap and rank between _first and _last")
+    number = F.coalesce(F.expr("_number + _step * rank"), F.expr("-1 - if(document < 0, sequence, document)"))
+    numbered = rows.join(F.broadcast(table), own, "left").withColumn("_pair", number)
+    return numbered.groupBy("_pair").agg(*[F.max(c).alias(c) for c in rows.columns]).drop("_pair")
+
+
+def open_sequences(rows: DataFrame, left: list[Row], capacity: int) -> DataFrame:
+    """As many sequences as the waiting documents' tokens need, or as cannot share one, each for one of the longest."""
+    opened, starts = max(-(-sum(row.tokens or 0 for row in left) // capacity), sum(row.long for row in left)), []
+    for row in left:
+        starts += [F.lit(row.range), F.lit(min(opened, row.documents))]
+        opened -= min(opened, row.documents)
+    opens = F.expr("document >= 0 and sequence < 0") & (F.col("rank") < F.create_map(*starts)[F.col("range")])
+    return rows.withColumns({"sequence": F.when(opens, F.col("document")).otherwise(F.col("sequence")), "gap": F.when(opens, capacity).otherwise(F.col("gap"))})
+
+
+def place_documents(lengths: DataFrame, capacity: int) -> DataFrame:
+    """id, sequence_id, offset for the rows of `lengths` (id, size), whose ids are distinct."""
+    spark, folder = lengths.sparkSession, new_work_dir(lengths.sparkSession, "packing")
+    rounds: list[str] = []
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rounds.append(f"{folder}/{len(rounds):05d}-{name}")
+        rows.write.parquet(rounds[-1])
+        return spark.read.schema(rows.schema).parquet(rounds[-1])
+
+    state = lengths.select("id", F.lit(False).alias("is_gap"), F.col("size").cast("long").alias("size")).where(F.col("size") < capacity)
+    while True:
+        rows = written(match_in_ranges(state), "matched")
+        is_document, waits = F.col("document") >= 0, F.col("sequence") < 0
+        found = rows.groupBy("range").agg(
+            F.count_if(is_document).alias("documents"), F.count_if(~is_document).alias("gaps"),
+            F.sum(F.when(waits, F.col("size"))).alias("tokens"), F.count_if(waits & (F.col("size") * 2 > capacity)).alias("long"),
+        ).orderBy("range").collect()
+        left = [row for row in found if row.range >= 0]
+        if stretches := match_across(left):
+            rounds.pop()
+            rows = written(join_stretches(rows, stretches), "joined")
+        elif len(left) == len(found) and any(row.documents for row in left):  # no gap holds any document
+            rounds.pop()
+            rows = written(open_sequences(rows, left, capacity), "opened")
+        elif not any(row.documents for row in left):
+            break
+        size = F.when(waits, F.col("size")).otherwise(F.col("gap") - F.col("size"))
+        state = rows.select(F.when(waits, F.col("document")).otherwise(F.col("sequence")).alias("id"), (~waits).alias("is_gap"), size.alias("size")).where("size > 0")
+    placed = spark.read.schema(rows.schema).parquet(*rounds).where("document >= 0 and sequence >= 0")
+    places = placed.select(F.col("document").alias("id"), F.col("sequence").alias("sequence_id"), (capacity - F.col("gap")).alias("offset"))
+    whole = lengths.where(F.col("size") == capacity).select("id", F.col("id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return places.unionByName(whole)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """The rows of `pieces` (doc_id, piece, length, ...) with sequence_id and offset.
+    """The rows of `pieces` (length and any other columns) with sequence_id and offset.
 
     Places in a sequence follow each other from 0 without gaps or overlap.  Every row gets
     one place, repeated rows too; an empty table gives an empty one.  Lengths must be from
     1 to `capacity`.
     """
     checkpoint_root(pieces.sparkSession)
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
-    names = pieces.columns
-    shared = pieces.withColumn("_share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SHARES))).checkpoint()
-    sizes = shared.groupBy("length", "_share").count().toPandas().sort_values(["length", "_share"])
-    # At most `capacity` x SHARES counts: where each share's ranks begin within its length.
-    first = {key: int(n) for key, n in zip(zip(sizes.length, sizes._share), sizes.groupby("length")["count"].cumsum() - sizes["count"])}
-    plan = plan_places({int(k): int(n) for k, n in sizes.groupby("length")["count"].sum().items()}, capacity)
-    plan = plan.sort_values(["length", "rank"], ignore_index=True)
-    keys = plan.length.to_numpy() << 44 | plan["rank"].to_numpy()
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            length = batch.length.to_numpy()
-            rank = batch._number.to_numpy() + np.array([first[key] for key in zip(length, batch._share)], "int64")
-            line = plan.iloc[np.searchsorted(keys, length << 44 | rank, "right") - 1]
-            nth = rank - line["rank"].to_numpy()
-            each = line["each"].to_numpy()
-            yield batch[names].assign(
-                sequence_id=line.sequence_id.to_numpy() + nth // each, offset=line.offset.to_numpy() + nth % each * length
-            )
-
-    in_share = Window.partitionBy("length", "_share").orderBy("doc_id", "piece")
-    numbered = shared.withColumn("_number", F.row_number().over(in_share).cast("long") - 1)
-    return numbered.mapInPandas(place, schema)
+    rows = pieces.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    places = place_documents(rows.select(F.col("_row").alias("id"), F.col("length").alias("size")), capacity)
+    return rows.join(places.withColumnRenamed("id", "_row"), "_row").drop("_row")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, length: int = 2048) -> DataFrame:
