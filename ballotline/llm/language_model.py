@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline.llm.toxicity import held_out
-from ballotline.llm.units import id_and_text, read_table
+from ballotline.llm.units import add_computed, id_and_text, read_table
 from ballotline.session import checkpoint_root
 
 ORDER = 4  # bytes of context, at most 6
@@ -234,11 +234,11 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
     model = spark.sparkContext.broadcast((common, looked_up["gram"].to_numpy(), looked_up["log_p"].to_numpy()))
     end_log = math.log10(ends + 0.5)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common, common_grams, log_p = model.value
         logs = {word: math.log10(c + 0.5) for word, c in common.items()}
-        for batch in batches:
-            texts = [text.encode().lower() for text in batch.text]
+        for part in parts:
+            texts = [text.encode().lower() for text in part.text]
             rows = []
             for text in texts:
                 tokens = text.split()
@@ -248,13 +248,13 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 rows.append((len(tokens) + 1, known + (ends > 0), total + end_log, [word.decode() for word in rare], list(rare.values())))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "rare", "times"])
             out["score"], out["grams"], out["gram_times"] = zip(*look_up(texts, order, common_grams, log_p)) if texts else ((), (), ())
-            yield out.assign(doc_id=batch.doc_id.to_numpy(), held_out=batch.held_out.to_numpy())
+            yield out
 
     columns = (
         "n_tokens long, n_known long, logs double, rare array<string>, times array<long>, "
-        "grams array<long>, gram_times array<long>, doc_id long, held_out boolean, score double"
+        "grams array<long>, gram_times array<long>, score double"
     )
-    scored = docs.select("doc_id", "text", "held_out").mapInPandas(run, columns).checkpoint().withColumn("_row", F.monotonically_increasing_id())
+    scored = add_computed(docs.select("doc_id", "text", "held_out"), ["text"], run, columns).checkpoint().withColumn("_row", F.monotonically_increasing_id())
     rare = scored.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("_one")).select("_row", F.col("_one.rare").alias("word"), "_one.times")
     in_words = rare.join(words.where(~is_common).select("word", "c"), "word").select(
         "_row", (F.col("times") * F.log10(F.col("c") + 0.5)).alias("logs"), F.when(F.col("c") > 0, F.col("times")).alias("known")

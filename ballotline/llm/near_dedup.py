@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.llm.units import id_and_text, read_table
+from ballotline.llm.units import add_computed, id_and_text, read_table
 from ballotline.operators.graph import component_rounds
 from ballotline.session import checkpoint_root
 
@@ -114,12 +114,11 @@ def link_documents(docs: DataFrame, words: int, radius: int) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(text, words) for text in batch.text], "uint64").view("int64")
-            yield pd.DataFrame({"doc_id": batch.doc_id, "print": prints})
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"print": np.array([fingerprint(text, words) for text in part.text], "uint64").view("int64")})
 
-    prints = id_and_text(docs).mapInPandas(run, "doc_id long, print long").checkpoint()
+    prints = add_computed(id_and_text(docs), ["text"], run, "print long").checkpoint()
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("node")).checkpoint()
     labels, _ = component_rounds(close_links(distinct.where("node is not null"), radius))
     components = distinct.join(labels.withColumnRenamed("id", "node"), "node", "left").select(

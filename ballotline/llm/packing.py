@@ -3,15 +3,13 @@
 The packing goes in rounds over all documents at once.  In each round the documents without a
 place and the gaps of the open sequences are sorted by size, largest first, in ranges that are
 swept side by side.  Along this order every document takes its successor: the smallest gap
-before it that no document between them has taken.  So the longest documents choose first and
-a gap takes one document a round.  What is left over in a range, documents at its start and
-gaps at its end, is matched across ranges by rank; for that only the number of leftovers per
-range goes to the driver.  Gaps then shrink, and the next round begins.  When no gap holds
-any document, as many sequences are opened as the remaining tokens need, each with one of the
-longest documents.
-
-A sequence gets one document a round, so there are about as many rounds as documents in the
-fullest sequence.  Every round is written to a table in the checkpoint folder.
+before it that no document between them has taken.  So the longest documents choose first.
+A range is swept again with its shrunken gaps until none of them holds any of its documents.
+What is left over, documents and gaps, is matched across ranges by rank; for that only the
+number of leftovers per range goes to the driver.  When no gap holds any document, as many
+sequences are opened as the remaining tokens need, each with one of the longest documents.
+
+Every round is written to a table in the checkpoint folder, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -25,7 +23,6 @@ from functools import lru_cache, reduce
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +33,9 @@ from ballotline.session import checkpoint_root, new_work_dir
 # How byte-level tokenizers split text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+RANGE_ROWS = 1 << 17  # documents and gaps that one task sorts and sweeps, about
+MOVES = "document long, size long, sequence long, gap long, range int, rank long"
+
 class DocumentTokens:
     """A document's token ids as little-endian 32-bit numbers; made once per worker.
 
@@ -110,31 +110,50 @@ def match_successors(is_gap: np.ndarray) -> np.ndarray:
     return taken
 
 
-def match_in_ranges(state: DataFrame) -> DataFrame:
-    """Sort `state` (id, is_gap, size) into ranges and match inside each: document, size, sequence, gap, range, rank.
+def in_ranges(state: DataFrame, rows: int) -> DataFrame:
+    """`state` (id, is_gap, size) with the number of the range by falling size that each row lies in.
 
-    A row is a document and the sequence whose gap it took, or a leftover of either kind, with
-    -1 for the other.  Leftovers are numbered within their range by size.
+    Ranges have about RANGE_ROWS rows; one that begins or ends within equal sizes splits these by hash.
     """
+    ranges = rows // RANGE_ROWS + 1
+    if ranges == 1:
+        return state.withColumn("range", F.lit(0))
+    key = -(F.shiftleft("size", 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20)))
+    borders = state.agg(F.percentile_approx(key, [n / ranges for n in range(1, ranges)], 100 * ranges)).first()[0]
+
+    @F.pandas_udf("int")
+    def number(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, keys.to_numpy(), "left").astype("int32"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        is_gap, ids, size = rows.is_gap.to_numpy(), rows.id.to_numpy(), rows["size"].to_numpy()
-        taken = match_successors(is_gap)
-        placed = taken >= 0
-        yield pd.DataFrame({"document": ids[placed], "size": size[placed], "sequence": ids[taken[placed]], "gap": size[taken[placed]], "range": -1, "rank": -1})
-        placed[taken[placed]] = True
-        number = TaskContext.get().partitionId()
-        for own, names, others in ((~is_gap, ["document", "size"], ["sequence", "gap"]), (is_gap, ["sequence", "gap"], ["document", "size"])):
-            own = np.flatnonzero(own & ~placed)
-            yield pd.DataFrame({names[0]: ids[own], names[1]: size[own], others[0]: -1, others[1]: 0, "range": number, "rank": np.arange(len(own))})
-
-    order = [F.desc("size"), F.desc("is_gap"), F.xxhash64("id")]
-    ranges = state.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.mapInPandas(run, "document long, size long, sequence long, gap long, range int, rank long")
+    return state.withColumn("range", number(key))
+
+
+def sweep_range(rows: pd.DataFrame) -> pd.DataFrame:
+    """The moves within a range: document, size, sequence, gap, range, rank.
+
+    A row is a document with the sequence and gap that it took, or a leftover document or gap,
+    with -1 for the other.  Leftovers that can match across ranges are numbered by size; all
+    else has the range -1, also gaps that have shrunk.
+    """
+    rows = rows.sort_values(["size", "is_gap", "id"], ascending=False)
+    number, is_gap, ids, size = int(rows.range.iloc[0]), rows.is_gap.to_numpy(), rows.id.to_numpy(), rows["size"].to_numpy()
+    shrunk = np.zeros(len(ids), bool)
+    moves = []
+    while (placed := (taken := match_successors(is_gap)) >= 0).any():
+        took = taken[placed]
+        moves.append({"document": ids[placed], "size": size[placed], "sequence": ids[took], "gap": size[took], "range": -1, "rank": -1})
+        size[took] -= size[placed]
+        shrunk[took] = True
+        stays = np.flatnonzero(~placed & (size > 0))
+        stays = stays[np.lexsort((~is_gap[stays], -size[stays]))]
+        is_gap, ids, size, shrunk = is_gap[stays], ids[stays], size[stays], shrunk[stays]
+    documents, gaps = np.flatnonzero(~is_gap), np.flatnonzero(is_gap & ~shrunk)
+    moves += [
+        {"document": ids[documents], "size": size[documents], "sequence": -1, "gap": 0, "range": number, "rank": np.arange(len(documents))},
+        {"document": -1, "size": 0, "sequence": ids[gaps], "gap": size[gaps], "range": number, "rank": np.arange(len(gaps))},
+        {"document": -1, "size": 0, "sequence": ids[shrunk], "gap": size[shrunk], "range": -1, "rank": -1},
+    ]
+    return pd.concat([pd.DataFrame(move) for move in moves])
 
 
 def match_across(left: list[Row]) -> list[tuple[int, bool, int, int, int, int]]:
@@ -162,7 +181,7 @@ def match_across(left: list[Row]) -> list[tuple[int, bool, int, int, int, int]]:
 
 
 def join_stretches(rows: DataFrame, stretches: list[tuple[int, bool, int, int, int, int]]) -> DataFrame:
-    """The rows of `match_in_ranges` with the leftovers that match across ranges joined into one row each."""
+    """The rows of `sweep_range` with the leftovers that match across ranges joined into one row each."""
     # At most two stretches for each range, and two for each range that they reach.
     table = rows.sparkSession.createDataFrame(stretches, "_range int, _is_gap boolean, _first long, _last long, _number long, _step int")
     own = F.expr("range = _range and (document < 0) = _is_gap and rank between _first and _last")
@@ -189,28 +208,33 @@ def place_documents(lengths: DataFrame, capacity: int) -> DataFrame:
     def written(rows: DataFrame, name: str) -> DataFrame:
         rounds.append(f"{folder}/{len(rounds):05d}-{name}")
         rows.write.parquet(rounds[-1])
-        return spark.read.schema(rows.schema).parquet(rounds[-1])
+        return spark.read.schema(MOVES).parquet(rounds[-1])
 
     state = lengths.select("id", F.lit(False).alias("is_gap"), F.col("size").cast("long").alias("size")).where(F.col("size") < capacity)
+    n_rows = state.count()
     while True:
-        rows = written(match_in_ranges(state), "matched")
+        moves = in_ranges(state, n_rows).groupBy("range").applyInPandas(sweep_range, MOVES)
+        rows = written(moves, "swept")
         is_document, waits = F.col("document") >= 0, F.col("sequence") < 0
         found = rows.groupBy("range").agg(
             F.count_if(is_document).alias("documents"), F.count_if(~is_document).alias("gaps"),
             F.sum(F.when(waits, F.col("size"))).alias("tokens"), F.count_if(waits & (F.col("size") * 2 > capacity)).alias("long"),
         ).orderBy("range").collect()
         left = [row for row in found if row.range >= 0]
+        if not any(row.documents for row in left):
+            break
         if stretches := match_across(left):
             rounds.pop()
             rows = written(join_stretches(rows, stretches), "joined")
-        elif len(left) == len(found) and any(row.documents for row in left):  # no gap holds any document
+        elif len(left) == len(found):  # no gap holds any document
             rounds.pop()
             rows = written(open_sequences(rows, left, capacity), "opened")
-        elif not any(row.documents for row in left):
-            break
+        n_rows = sum(row.documents + row.gaps for row in found)
         size = F.when(waits, F.col("size")).otherwise(F.col("gap") - F.col("size"))
-        state = rows.select(F.when(waits, F.col("document")).otherwise(F.col("sequence")).alias("id"), (~waits).alias("is_gap"), size.alias("size")).where("size > 0")
-    placed = spark.read.schema(rows.schema).parquet(*rounds).where("document >= 0 and sequence >= 0")
+        state = rows.where("document < 0 or sequence < 0 or range >= 0").select(
+            F.when(waits, F.col("document")).otherwise(F.col("sequence")).alias("id"), (~waits).alias("is_gap"), size.alias("size")
+        ).where("size > 0")
+    placed = spark.read.schema(MOVES).parquet(*rounds).where("document >= 0 and sequence >= 0")
     places = placed.select(F.col("document").alias("id"), F.col("sequence").alias("sequence_id"), (capacity - F.col("gap")).alias("offset"))
     whole = lengths.where(F.col("size") == capacity).select("id", F.col("id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return places.unionByName(whole)

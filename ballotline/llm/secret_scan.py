@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.llm.units import id_and_text, read_table
+from ballotline.llm.units import add_computed, id_and_text, read_table
 
 KINDS = ("assign", "access", "hex", "literal")
 BASE_KINDS = KINDS[:3]
@@ -99,20 +99,18 @@ def scan(docs: DataFrame) -> DataFrame:
     none.  Repeated rows each give a row; other columns are ignored.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
             rows = []
-            for text in batch.text:
+            for text in part.text:
                 found = find_secrets(text)
                 counts = Counter(kind for _, kind, _, _ in found)
                 written = [(kind, f"{kind}:{start}:{end}") for start, kind, end, _ in found]
                 base = ",".join(span for kind, span in written if kind in BASE_KINDS)
                 rows.append([*(counts[kind] for kind in BASE_KINDS), hashlib.sha256(base.encode()).hexdigest(), ",".join(span for _, span in written)])
-            out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-            out.insert(0, "doc_id", batch.doc_id.to_numpy())
-            yield out
+            yield pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    return id_and_text(docs).mapInPandas(run, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    return add_computed(id_and_text(docs), ["text"], run, "n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:

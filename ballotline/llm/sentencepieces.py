@@ -28,7 +28,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotline.llm.merges import stay_apart
-from ballotline.llm.units import Memo, id_and_text, read_table, tokenizer_path
+from ballotline.llm.units import Memo, add_computed, id_and_text, read_table, tokenizer_path
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -145,24 +145,23 @@ def piece_encoder(model_file: str) -> PieceEncoder:
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id, ids: each text's token ids, without begin or end ids (an empty or null text has none)."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(model_file)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "ids": [encoder.encode(text) for text in batch.text]})
+        for part in parts:
+            yield pd.DataFrame({"ids": [encoder.encode(text) for text in part.text]})
 
-    return id_and_text(docs).mapInPandas(run, "doc_id long, ids array<int>")
+    return add_computed(id_and_text(docs), ["text"], run, "ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """doc_id, text: the texts of rows that `encode` returned."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(model_file)
-        for batch in batches:
-            texts = ["" if ids is None else encoder.decode([int(i) for i in ids]) for ids in batch.ids]
-            yield pd.DataFrame({"doc_id": batch.doc_id, "text": texts})
+        for part in parts:
+            yield pd.DataFrame({"text": ["" if ids is None else encoder.decode([int(i) for i in ids]) for ids in part.ids]})
 
-    return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, text string")
+    return add_computed(encoded.select("doc_id", "ids"), ["ids"], run, "text string")
 
 
 def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
@@ -172,20 +171,18 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
     tokenizer agree.  Repeated rows each give a row; other columns are ignored.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(model_file)
         digits = [str(i) for i in range(encoder.library.vocab_size())]
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
+        for part in parts:
             rows = []
-            for text in batch.text:
+            for text in part.text:
                 ids = encoder.encode(text)
                 rows.append((len(ids), digest(",".join([digits[i] for i in ids])), digest(encoder.decode(ids))))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch.doc_id.to_numpy())
-            yield out
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return id_and_text(docs).mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return add_computed(id_and_text(docs), ["text"], run, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

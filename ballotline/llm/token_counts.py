@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ballotline.llm.merges import stay_apart
-from ballotline.llm.units import SPACE, Memo, id_and_text, read_table, tokenizer_path
+from ballotline.llm.units import SPACE, Memo, add_computed, id_and_text, read_table, tokenizer_path
 
 RUN = re.compile(f"[^{SPACE}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -146,24 +146,24 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Repeated rows each give a row; other columns are ignored.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = prefix_counter(tokenizer_file).count
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "n_bytes": batch.n_bytes, "n_tokens": [count(text) for text in batch.text]})
+        for part in parts:
+            yield pd.DataFrame({"n_tokens": [count(text) for text in part.text]})
 
     texts = id_and_text(docs).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
-    return texts.mapInPandas(run, "doc_id long, n_bytes long, n_tokens long")
+    return add_computed(texts, ["text"], run, "n_tokens long")
 
 
 def truncate(docs: DataFrame, tokenizer_file: str, budget: int) -> DataFrame:
     """doc_id, text: each text cut after its last whole word within `budget` tokens."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = prefix_counter(tokenizer_file)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "text": [counter.cut(text, budget) for text in batch.text]})
+        for part in parts:
+            yield pd.DataFrame({"text": [counter.cut(text, budget) for text in part.text]})
 
-    return id_and_text(docs).mapInPandas(run, "doc_id long, text string")
+    return add_computed(id_and_text(docs), ["text"], run, "text string")
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 2048) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.llm.units import Memo, id_and_text, read_table
+from ballotline.llm.units import Memo, add_computed, id_and_text, read_table
 
 LABELLED_ROWS = 20_000  # labelled documents that the lexicon is learned from, at most
 STEMS = range(3, 13)  # lengths of word stems
@@ -161,12 +161,12 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Repeated rows each give a row; other columns are ignored.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grammar = ToxicityGrammar(lexicon)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "score": [grammar.score(text) for text in batch.text]})
+        for part in parts:
+            yield pd.DataFrame({"score": [grammar.score(text) for text in part.text]})
 
-    return id_and_text(docs).mapInPandas(run, "doc_id long, score double")
+    return add_computed(id_and_text(docs), ["text"], run, "score double")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
