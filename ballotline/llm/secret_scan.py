@@ -26,10 +26,18 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,99})["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;#(){}\[\]]+))"""
+# A name, also a quoted one, and what gives it a value: =, :, :=, => or a declared type and =.
+TARGET = re.compile(
+    r"""(?<![A-Za-z0-9_])(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,99})\\*["']?[ \t]*(?::[ \t]*[A-Za-z_][A-Za-z0-9_.\[\]| ]{0,60}[ \t]=(?!=)|:=|=>|=(?!=)|:)[ \t]*"""
 )
+# The kinds of literals: in three quotes, in quotes that are escaped as part of a larger string, in quotes.
+LITERAL = re.compile(
+    r"""[rbfuRBFU]{0,2}(?:\"{3}(?P<triple>.*?)\"{3}|'{3}(?P<single_triple>.*?)'{3}|\\+["'](?P<escaped>[^"'\\\n]*)"""
+    r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')""", re.S
+)
+BLOCK = re.compile(r"[|>][+-]?[ \t]*\n(?P<lines>(?:(?P<indent>[ \t]+)[^\n]*\n?)(?:(?P=indent)[^\n]*(?:\n|$))*)")
+BARE = re.compile(r"""[^\s"'\\,;#(){}\[\]]+""")
+JOIN = re.compile(r"[ \t]*(?:\+[ \t]*|\\\n[ \t]*)?")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 # How strongly a part of a name suggests that its value is a secret.
@@ -47,6 +55,9 @@ def name_weight(name: str) -> float:
 
 def literal_weight(literal: str) -> float:
     """Up to 3 for a long literal of mixed characters; none for a short one, a placeholder or a phrase."""
+    if "\n" in literal:  # a key over several lines
+        lines = [line.strip() for line in literal.splitlines() if not line.strip().startswith("-----")]
+        literal = "".join(lines)
     if len(literal) < 8 or re.search(r"\s|^[$<{%]|(.)\1{5}", literal):
         return -math.inf
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
@@ -54,17 +65,39 @@ def literal_weight(literal: str) -> float:
     return min(entropy, 4) / 4 + (kinds > 1) + (bool(re.search("[0-9]", literal)) and len(literal) >= 12)
 
 
+def read_value(text: str, at: int) -> tuple[list[list[tuple[int, int]]], str | None]:
+    """The literals that a value at `at` consists of, as spans, and the constant that it names.
+
+    Literals joined to one string are one list of spans; each argument of a call is one of its own.
+    """
+    if block := BLOCK.match(text, at):
+        return [[block.span("lines")]], None
+    joined = []
+    while found := LITERAL.match(text, at):
+        joined.append(found.span(found.lastgroup))
+        at = JOIN.match(text, found.end()).end()
+    if joined or not (bare := BARE.match(text, at)):
+        return [joined] if joined else [], None
+    if text[bare.end():bare.end() + 1] != "(":
+        return [[bare.span()]], bare[0]
+    line = text.find("\n", bare.end())
+    return [[one.span(one.lastgroup)] for one in LITERAL.finditer(text, bare.end(), len(text) if line < 0 else line)], None
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or by way of constants."""
-    constants: dict[str, tuple[int, int]] = {}
-    for found in ASSIGNMENT.finditer(text):
-        kind = found.lastgroup
-        span, value = found.span(kind), found[kind]
-        if kind == "bare" and value in constants:
-            span = constants[value]
-        constants[found["name"]] = span
-        if name_weight(found["name"]) + literal_weight(text[slice(*span)]) >= THRESHOLD:
-            yield span
+    """Spans of literals that reach a sensitive name, directly or by way of constants defined anywhere."""
+    values = [(found["name"], *read_value(text, found.end())) for found in TARGET.finditer(text)]
+    constants = {name: (literals, constant) for name, literals, constant in values}
+    for name, literals, constant in values:
+        if (weight := name_weight(name)) + 3 < THRESHOLD:
+            continue
+        followed = set()
+        while constant in constants and constant not in followed:
+            followed.add(constant)
+            literals, constant = constants[constant]
+        for spans in literals:
+            if weight + literal_weight("".join([text[slice(*span)] for span in spans])) >= THRESHOLD:
+                yield from spans
 
 
 def find_secrets(text: str) -> list[tuple[int, str, int, int]]:
