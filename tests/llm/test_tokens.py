@@ -66,7 +66,9 @@ def test_round_trip_of_odd_rows(corpus, odd_rows):
     assert decoded.first().text == "Same text here."
 
 
-def test_packing_places_every_token_once(corpus, odd_rows):
+@pytest.mark.parametrize("range_rows", [150, 1 << 17])
+def test_packing_places_every_token_once(corpus, odd_rows, range_rows, monkeypatch):
+    monkeypatch.setattr(packing, "RANGE_ROWS", range_rows)
     rows = odd_rows + [(100 + i, "word " * (i * 37 % 300)) for i in range(200)]
     length = 256
     pieces = packing.pack(packing.cut_documents(corpus(rows), BYTES, length), length).collect()
