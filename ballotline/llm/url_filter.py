@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline.llm.units import read_table
+from ballotline.session import checkpoint_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HASHES = 3
@@ -96,17 +97,16 @@ def judge_pages(pages: DataFrame, block: Sequence[str], allow: Sequence[str], ot
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
-    rules = pages.sparkSession.createDataFrame([(rule, verdict) for verdict, own in (("block", block), ("allow", allow)) for rule in own], "key string, verdict string")
+    rules = pages.sparkSession.createDataFrame([(rule, rule in block, rule in allow) for rule in {*block, *allow}], "key string, block boolean, allow boolean")
 
     keys = []
     for labels, length in shapes([*block, *allow]):
         has_shape = (F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= length)
         keys.append(F.when(has_shape, F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length))))
     universe = parsed.select(F.explode(F.array_compact(F.array(*keys))).alias("key")).distinct()
-    found = {}
-    for verdict in ("block", "allow"):
-        listed = rules.where(F.col("verdict") == verdict).select("key", F.lit(True).alias("listed"))
-        found[verdict] = Cascade(universe.join(listed, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed")))
+    checkpoint_root(pages.sparkSession)
+    universe = universe.join(rules, "key", "left").na.fill(False, ["block", "allow"]).checkpoint()  # each level reads it again
+    found = {verdict: Cascade(universe.select("key", F.col(verdict).alias("listed"))) for verdict in ("block", "allow")}
 
     with_keys = parsed.withColumn("_keys", F.array_compact(F.array(*keys)))
     matches = F.transform("_keys", lambda key: F.struct(
