@@ -20,7 +20,7 @@ def rows(corpus):
 
 OPERATORS = {
     "pieces": lambda docs: sentencepieces.round_trip(docs, tokenizer_path("piece_bpe_32k.model")),
-    "toxicity": lambda docs: toxicity.score_documents(docs, toxicity.Lexicon({}, 0.0)),
+    "toxicity": lambda docs: toxicity.score_documents(docs, toxicity.Lexicon({}, {}, {}, 0.0, 0.0)),
     "packing": lambda docs: packing.pack(packing.cut_documents(docs, tokenizer_path("byte_bpe_50k.json"), 2048), 2048),
     "token counts": lambda docs: token_counts.count_tokens(docs, tokenizer_path("word_bpe_49k.json")),
     "secrets": secret_scan.scan,
