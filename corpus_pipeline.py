@@ -34,9 +34,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest doc_id."""
-    keys = {"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_digest": F.sha2(F.coalesce("text", F.lit("")), 256)}
-    stays = exact_dedup.group_copies(docs).where("kept").select(keys["_id"].alias("_id"), F.col("text_sha256").alias("_digest"))
-    return docs.withColumns(keys).join(stays, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select(docs.columns)
+    return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
