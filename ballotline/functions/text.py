@@ -18,10 +18,12 @@ def _name_key(names: pd.Series) -> pd.Series:
 def name_key(name: Column) -> Column:
     """A name for matching: trimmed, lower-cased and Unicode NFKC-normalised.
 
-    Spark has no Unicode normalisation built in, so this one step runs as an
-    Arrow-batched pandas function.
+    Spark has no Unicode normalisation built in, so names with characters beyond ASCII
+    go through an Arrow-batched pandas function; the others stay in Spark.
     """
-    return _name_key(name)
+    beyond = name.rlike(r"[^\x00-\x7F]")
+    plain = F.lower(F.regexp_replace(name, r"^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+$", ""))
+    return F.when(beyond, _name_key(F.when(beyond, name))).otherwise(plain)
 
 
 def email_key(email: Column) -> Column:

@@ -14,7 +14,7 @@ from ballotline.functions.fields import utc_day, utc_hour
 from ballotline.operators.people import explode_people, flatten_voters, eligible_voters
 from ballotline.operators.votes import distinct_votes, voter_profiles
 from ballotline.schemas import ENVELOPE_USED
-from ballotline.session import tables
+from ballotline.session import checkpoint_root, tables
 
 # log2 of the number of buckets of the HLL sketches: 12 gives about 1.6% relative
 # standard error.  The sketches keep small sets as exact lists of 26-bit hashes, so
@@ -51,7 +51,8 @@ def distinct_people_hourly(messages: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
     ids = people.select(utc_hour(F.col("timestamp")).alias("hour"), F.col("person.login.uuid").alias("uuid")).where(
         F.col("uuid").isNotNull()
     )
-    hourly = ids.groupBy("hour").agg(F.hll_sketch_agg("uuid", lg_k).alias("sketch")).cache()
+    checkpoint_root(messages.sparkSession)
+    hourly = ids.groupBy("hour").agg(F.hll_sketch_agg("uuid", lg_k).alias("sketch")).checkpoint()
     daily = hourly.groupBy(F.date_trunc("day", "hour").alias("day")).agg(F.hll_union_agg("sketch").alias("sketch"))
     total = hourly.agg(F.hll_union_agg("sketch").alias("sketch"))
     estimate = F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_ids")

@@ -237,6 +237,7 @@ def gender_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Fill in gender from first names; saves the model and its held-out accuracy."""
     people = labelled_people(tables(spark, folder).voter_messages).cache()
     model, metrics = train_gender_model(people)
+    people.unpersist()  # only the training reads it more than once
     work = new_work_dir(spark, "gender_imputation")
     model.save(os.path.join(work, "model"))
     spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.json(os.path.join(work, "metrics"))

@@ -71,6 +71,11 @@ def hourly_votes(vote_log: DataFrame) -> DataFrame:
     )
 
 
+def log_end(vote_log: DataFrame) -> Column:
+    """The end of the last hour with votes, as a subquery that aggregates in every task."""
+    return utc_hour(vote_log.agg(F.max("voting_time")).scalar()) + F.expr("INTERVAL 1 HOUR")
+
+
 def cumulative_hourly_votes(vote_log: DataFrame) -> DataFrame:
     """Every hour from the first to the last hour with votes, for every candidate, with running totals.
 
@@ -79,14 +84,9 @@ def cumulative_hourly_votes(vote_log: DataFrame) -> DataFrame:
     each hour's candidates; both are bounded by the time span, not by the votes.
     """
     hourly = hourly_votes(vote_log)
-    span = (
-        hourly.select("candidate_id", F.min("hour").over(_all()).alias("_first"), F.max("hour").over(_all()).alias("_last"))
-        .groupBy("candidate_id")
-        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    )
-    grid = span.select(
-        "candidate_id",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour"),
+    first, last = (utc_hour(vote_log.agg(bound("voting_time")).scalar()) for bound in (F.min, F.max))
+    grid = hourly.select("candidate_id").distinct().select(
+        "candidate_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour")
     )
     filled = grid.join(hourly, ["hour", "candidate_id"], "left").select(
         "hour", "candidate_id", F.coalesce("votes", F.lit(0)).cast("bigint").alias("votes")
@@ -253,7 +253,7 @@ def rolling_share(vote_log: DataFrame, hours: int = 24) -> DataFrame:
     ending 1 to 24 hours after its hour starts, so the expansion is of hourly counts,
     never of single votes.
     """
-    hourly = hourly_votes(vote_log).withColumn("_last_end", F.max("hour").over(_all()) + F.expr("INTERVAL 1 HOUR"))
+    hourly = hourly_votes(vote_log).withColumn("_last_end", log_end(vote_log))
     spread = hourly.select(
         "candidate_id",
         "votes",
@@ -360,10 +360,9 @@ def age_band_association(vote_log: DataFrame, register: DataFrame) -> DataFrame:
 def momentum(vote_log: DataFrame, hours: int = 24) -> DataFrame:
     """Each candidate's votes in the last `hours` of the log against the `hours` before.
 
-    The log ends at the hour after its latest vote.  Votes are counted per hour first,
-    so the end is found over hourly counts (bounded by the span), not over votes.
+    The log ends at the hour after its latest vote.
     """
-    hourly = hourly_votes(vote_log).withColumn("_end", F.max("hour").over(_all()) + F.expr("INTERVAL 1 HOUR"))
+    hourly = hourly_votes(vote_log).withColumn("_end", log_end(vote_log))
     age = (F.unix_seconds("_end") - F.unix_seconds("hour")) / 3600
     per = hourly.groupBy("candidate_id").agg(
         F.sum(F.when(age <= hours, F.col("votes")).otherwise(0)).cast("bigint").alias("votes_last"),

@@ -6,10 +6,12 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import plain_people as ref
+from ballotline.functions.text import name_key
 from ballotline.plans import estimates, models, registry
 from ballotline.schemas import VOTER_COLUMNS
 from ballotline.session import tables
@@ -272,6 +274,21 @@ def test_forecast_and_clusters_shapes(spark):
     cl = models.voter_region_clusters(spark, path)
     assert cl.select("cluster").distinct().count() <= models.CLUSTERS
     assert cl.count() == cl.select("partition", "offset", "position").distinct().count()
+    rows = cl.toPandas()
+
+    def place(latitude, longitude):
+        lat, lon = np.radians(latitude), np.radians(longitude)
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+    voters, centres = place(rows.latitude, rows.longitude), place(rows.centre_latitude, rows.centre_longitude)
+    spread = ((voters - voters.mean(axis=0)) ** 2).sum()
+    assert ((voters - centres) ** 2).sum() < spread / 2
+
+
+def test_name_keys_equal_a_plain_normalisation(spark):
+    names = [None, "", " Ann ", "\tÉva\u00a0", "ﬁona", "\x1fBo\x1c\n", "O'Neil  Mc", "ÅSA", "İnci", "a\u200b"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select("name", name_key(F.col("name")).alias("key")).collect()
+    assert [r.key for r in rows] == [n if n is None else unicodedata.normalize("NFKC", n.strip().lower()) for n in names]
 
 
 def test_saved_gender_model_scores_a_stream(spark):
