@@ -188,23 +188,19 @@ def repeated_values(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Missing offset ranges between present offsets of each partition.
 
-    A present offset ends a run when the next offset is missing and starts one when
-    the previous is missing; both are found with joins on (partition, offset), which
-    spread evenly.  Only run boundaries, one or two rows per gap, reach the ordered
-    window that pairs each run's end with the next run's start.
+    Each offset is paired with the next one of its block of offsets, so a partition of any
+    length spreads over the cluster.  Only gaps and the first and last offsets of blocks
+    reach the second window, which pairs a block's last offset with the next block's first.
     """
-    present = messages.select("partition", "offset").distinct()
-    nxt = present.select("partition", (F.col("offset") - 1).alias("offset"), F.lit(True).alias("_has_next"))
-    prv = present.select("partition", (F.col("offset") + 1).alias("offset"), F.lit(True).alias("_has_prev"))
-    flagged = present.join(nxt, ["partition", "offset"], "left").join(prv, ["partition", "offset"], "left")
-    bounds = flagged.where(F.col("_has_next").isNull() | F.col("_has_prev").isNull()).select(
-        "partition", "offset", F.col("_has_next").isNull().alias("_run_end")
-    )
-    paired = bounds.withColumn("_next", F.lead("offset").over(Window.partitionBy("partition").orderBy("offset")))
-    gaps = paired.where(F.col("_run_end") & F.col("_next").isNotNull())
+    inside = Window.partitionBy("partition", "_block").orderBy("offset")
+    present = messages.select("partition", "offset", F.floor(F.col("offset") / block).alias("_block"))
+    paired = present.select("partition", "offset", F.lag("offset").over(inside).alias("_before"), F.lead("offset").over(inside).alias("_next"))
+    edges = paired.where("_before is null or _next is null or _next > offset + 1")
+    across = Window.partitionBy("partition").orderBy("offset", F.col("_next").asc_nulls_last())  # of repeated offsets, the block's last comes last
+    gaps = edges.withColumn("_next", F.coalesce("_next", F.lead("offset").over(across))).where("_next > offset + 1")
     return gaps.select(
         "partition",
         (F.col("offset") + 1).alias("gap_start"),
@@ -220,8 +216,7 @@ def late_records(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     two levels: the maximum of each block of offsets, a running maximum over the
     blocks of a partition (few rows), then a running maximum inside each block.
     """
-    records = messages.select("partition", "offset", "timestamp").distinct()
-    records = records.withColumn("_block", F.floor(F.col("offset") / block))
+    records = messages.select("partition", "offset", "timestamp", F.floor(F.col("offset") / block).alias("_block"))
     block_max = records.groupBy("partition", "_block").agg(F.max("timestamp").alias("_bmax"))
     before = block_max.select(
         "partition",
@@ -230,7 +225,7 @@ def late_records(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     )
     inside = records.withColumn(
         "_local",
-        F.max("timestamp").over(Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)),
+        F.max("timestamp").over(Window.partitionBy("partition", "_block").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)),
     )
     joined = inside.join(before, ["partition", "_block"], "left")
     marked = joined.withColumn("high_mark", F.greatest("_local", "_prior"))
@@ -241,7 +236,7 @@ def late_records(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
         "timestamp",
         "high_mark",
         ((F.unix_micros("high_mark") - F.unix_micros("timestamp")) / 1e6).alias("lateness_seconds"),
-    )
+    ).distinct()  # of repeated records, and only of late ones
 
 
 def _people_with_ids(messages: DataFrame) -> DataFrame:

@@ -188,7 +188,10 @@ def vote_cube_counts(vote_log: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def geo_rollup(vote_log: DataFrame, register: DataFrame) -> DataFrame:
-    """Votes and voters rolled up city, state, country, total (levels 0 to 3)."""
+    """Votes and voters rolled up city, state, country, total (levels 0 to 3).
+
+    A voter has one place, so voters are counted per city and only those counts are rolled up.
+    """
     per = votes_with_profile(vote_log, register).select(
         "voter_id",
         "votes",
@@ -196,10 +199,12 @@ def geo_rollup(vote_log: DataFrame, register: DataFrame) -> DataFrame:
         F.col("geo_state").alias("state"),
         F.col("geo_city").alias("city"),
     )
-    rolled = per.rollup("country", "state", "city").agg(
+    voters = per.groupBy("voter_id", "country", "state", "city").agg(F.sum("votes").alias("votes"))
+    cities = voters.groupBy("country", "state", "city").agg(F.sum("votes").alias("votes"), F.count("voter_id").alias("voters"))
+    rolled = cities.rollup("country", "state", "city").agg(
         (F.grouping("city") + F.grouping("state") + F.grouping("country")).cast("int").alias("level"),
         F.sum("votes").cast("bigint").alias("votes"),
-        F.countDistinct("voter_id").alias("voters"),
+        F.sum("voters").alias("voters"),
     )
     return rolled.select("country", "state", "city", "level", "votes", "voters")
 

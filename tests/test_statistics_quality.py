@@ -2,7 +2,9 @@
 
 import json
 import math
+import random
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -101,3 +103,20 @@ def test_reports_unchanged_by_repartitioning(spark, report):
         return Counter(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in fn(*args).collect())
 
     assert run(t.vote_log, second) == run(t.vote_log.repartition(13), second.repartition(7))
+
+
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_gaps_and_late_records_over_many_blocks(spark, block):
+    rng = random.Random(block)
+    rows = [(p, o, datetime(2026, 3, 2) + timedelta(seconds=o * 10 + rng.choice([0, 0, 0, -300]))) for p in range(3) for o in range(200) if rng.random() < 0.7]
+    rows += rng.sample(rows, 40)
+    messages = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
+    present = {p: sorted({o for q, o, _ in rows if q == p}) for p in range(3)}
+    gaps = {(p, a + 1, b - 1, b - a - 1) for p, offsets in present.items() for a, b in zip(offsets, offsets[1:]) if b > a + 1}
+    assert sorted(tuple(r) for r in quality.offset_gaps(messages, block).collect()) == sorted(gaps)
+    late = set()
+    for p, o, at in rows:
+        mark = max((t for q, other, t in rows if q == p and other < o), default=at)
+        if at < mark:
+            late.add((p, o, at, mark, (mark - at).total_seconds()))
+    assert sorted(tuple(r) for r in quality.late_records(messages, block).collect()) == sorted(late)
