@@ -312,3 +312,28 @@ def test_compacted_update_log_reads_the_same(spark):
     assert Counter(monitors.latest_rows(spark, counts, keys, base=base).collect()) == plain
     monitors.compact_update_log(spark, counts, keys, os.path.join(work, "base-1"), previous=base)
     assert Counter(monitors.latest_rows(spark, counts, keys, base=os.path.join(work, "base-1")).collect()) == plain
+
+
+def test_rows_of_one_batch_meet_their_vote_in_many_tasks(spark):
+    from ballotline.sources.tables import stored_voters, stored_votes
+    from ballotline.streaming.ingest import voters_with_votes
+
+    work = new_work_dir(spark, "test-one-large-batch")
+    voters, votes = os.path.join(work, "voters"), os.path.join(work, "votes")
+    batch = spark.range(0, 400, 1, 4).select(F.col("id").cast("string").alias("id"), F.lit("r").alias("run"), F.lit(0).alias("batch_id"))
+    batch.write.partitionBy("run", "batch_id").parquet(voters)
+    cast = batch.select(F.col("id").alias("voter_id"), F.lit("c1").alias("candidate_id"), F.lit("2026-03-02").cast("timestamp").alias("voting_time"), "run", "batch_id")
+    cast.write.partitionBy("run", "batch_id").parquet(votes)
+    assert stored_voters(spark, voters).count() == stored_votes(spark, votes).count() == 400
+    # As with tables too large for Spark to broadcast by their size, read in one task per file.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "64m", "spark.sql.files.maxPartitionBytes": "64m"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = voters_with_votes(spark, voters, votes).select("id", "candidate_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(int(r.id) for r in rows) == list(range(400)) and {r.candidate_id for r in rows} == {"c1"}
+    assert len({r.task for r in rows}) == 4
