@@ -337,3 +337,26 @@ def test_rows_of_one_batch_meet_their_vote_in_many_tasks(spark):
             spark.conf.set(k, v)
     assert sorted(int(r.id) for r in rows) == list(range(400)) and {r.candidate_id for r in rows} == {"c1"}
     assert len({r.task for r in rows}) == 4
+
+
+def test_a_frequent_voters_pairs_are_stored_packed(spark):
+    import json
+    from datetime import datetime, timedelta
+
+    from ballotline.schemas import MESSAGE_SCHEMA, VOTES_SCHEMA
+
+    # Made-up people and votes: one id has 300 records and 200 votes, another one record without a state and two equal votes.
+    folder, start = new_work_dir(spark, "test-packs"), datetime(2026, 3, 2)
+    ids = ["often"] * 300 + ["once", "no-vote", None]
+    people = [{"login": {"uuid": i}, "dob": {"age": 40}, "location": {"state": "S" if i == "often" else None}} for i in ids]
+    messages = [(None, json.dumps({"results": [p]}).encode(), "t", 0, n, start + timedelta(seconds=n), 0) for n, p in enumerate(people)]
+    votes = [("often", "c1", start + timedelta(minutes=n)) for n in range(200)] + [("once", "c2", start)] * 2 + [("unknown", "c1", start)]
+    by_name = dict(zip(["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"], range(7)))
+    rows = [tuple(m[by_name[f]] for f in MESSAGE_SCHEMA.fieldNames()) for m in messages]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "voter_messages.parquet"))
+    spark.createDataFrame(votes, VOTES_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "vote_log.parquet"))
+    pairs = monitors.stream_vote_voter_join(spark, folder)
+    want = Counter((v, c, t, "S" if v == "often" else None, m[5]) for v, c, t in votes for i, m in zip(ids, messages) if i == v)
+    assert Counter(tuple(r) for r in pairs.collect()) == want and want.total() == 60_002
+    stored = {os.path.dirname(f) for f in pairs.inputFiles()}
+    assert sum(spark.read.parquet(f.removeprefix("file://")).count() for f in stored) == 2
