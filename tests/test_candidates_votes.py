@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotline.operators.candidates import added_candidates, candidate_shortfall, feed_reasons, seeded_candidates
-from ballotline.operators.votes import NoCandidatesError, assign_candidate, numbered_candidates
+from ballotline.operators.votes import NoCandidatesError, assign_candidate, candidate_for, numbered_candidates
 from ballotline.plans.ingest import bootstrap, run_batch_ingest, seed_candidates
 from ballotline.schemas import CANDIDATES_SCHEMA
 from ballotline.session import new_work_dir, tables
@@ -200,3 +200,9 @@ def test_voter_key_gives_each_voter_its_own_candidate(spark):
     per_batch = assign_candidate(rows, roster, F.col("batch_id")).select("candidate_id").distinct().count()
     per_voter = assign_candidate(rows, roster, F.col("id")).select("candidate_id").distinct().count()
     assert per_batch == 1 and per_voter == 3
+
+
+def test_candidate_of_one_key_is_that_of_its_rows(spark):
+    roster = roster_frame(spark, ["c3", "c1", "c2", "c1"])
+    rows = assign_candidate(spark.range(12), roster, F.col("id")).collect()
+    assert {r.id: r.candidate_id for r in rows} == {key: candidate_for(roster, key, 42, 3) for key in range(12)}
