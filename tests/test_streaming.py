@@ -108,6 +108,30 @@ def test_replay_after_failure_between_writes(spark):
     assert spark.read.parquet(votes).count() == got.count()
 
 
+def test_votes_follow_the_stored_voters_of_their_batch(spark):
+    """Two runs whose names differ in a special character only; no rows are kept in memory between the writes."""
+    from ballotline.sources.tables import stored_votes
+    from test_candidates_votes import roster_frame
+
+    work = new_work_dir(spark, "test-stored-voters")
+    voters, votes = os.path.join(work, "voters"), os.path.join(work, "votes")
+    # Made-up people; the last is too young to vote.
+    people = """concat('{"results": [{"login": {"uuid": "', id, '"}, "dob": {"age": ', if(id = 3, 18, 40), '}}]}')"""
+    batch = spark.range(4).selectExpr(f"cast({people} as binary) AS value", "timestamp'2026-03-01 10:00:00' AS voting_time")
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    class Watching(VotingBatchWriter):
+        def write_votes(self, rows, candidates, batch_id, n):
+            assert spark.sparkContext._jsc.getPersistentRDDs().size() <= kept
+            super().write_votes(rows, candidates, batch_id, n)
+
+    for run in ("ward a/b", "ward a=b"):
+        Watching(voters, votes, lambda: roster_frame(spark, ["c1"]), run=run)(batch, 0)
+    got = stored_votes(spark, votes).selectExpr("run", "voter_id", "candidate_id", "string(voting_time) AS at").collect()
+    want = [(run, str(i), "c1", "2026-03-01 10:00:00") for run in ("ward a/b", "ward a=b") for i in range(3)]
+    assert sorted(map(tuple, got)) == want
+
+
 @pytest.mark.parametrize("name", [FOLDER, "odd"])
 def test_quarantine_side_output(spark, name):
     folder = data_dir(name)
